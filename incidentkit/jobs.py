@@ -8,12 +8,19 @@ was stored; the others return a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from incidentkit.plans import dimensions, panel, profile
+from incidentkit.plans import approx, dimensions, links, panel, profile, quality
 from incidentkit.plans.incidents import dedup_incidents as _dedup
+from incidentkit.session import ensure_checkpoint_dir
 from incidentkit.sources import catalog
-from incidentkit.sources.files import read_incidents_raw, read_states, read_victim_tables
+from incidentkit.sources.files import (
+    read_incidents_raw,
+    read_states,
+    read_victim_tables,
+    tagged_victims,
+)
+from incidentkit.storage import loading, maintenance
+from incidentkit.streaming import jobs as stream_jobs
 from incidentkit.sources.schema import DEFAULT_STATE, DEFAULT_YEARS
 
 INCIDENTS_TABLE = "incidents"
@@ -279,3 +286,186 @@ def build_state_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.replace_table(
         spark, dimensions.build_state_dimension(read_states(spark, data_dir)), "state_lookup"
     )
+
+
+# --- data quality -----------------------------------------------------------
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_null_profile(read_incidents_raw(spark, data_dir))
+
+
+def report_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.report_latency_profile(read_incidents_raw(spark, data_dir))
+
+
+def late_reports(spark: SparkSession, data_dir: str, late_after_days: int = 30) -> DataFrame:
+    return quality.late_reports(read_incidents_raw(spark, data_dir), late_after_days)
+
+
+def invalid_count_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_count_reports(incidents(spark, data_dir))
+
+
+def near_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.near_duplicate_reports(incidents(spark, data_dir))
+
+
+def repeat_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeat_locations(incidents(spark, data_dir))
+
+
+def orphan_victim_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_victim_records(
+        tagged_victims(read_victim_tables(spark, data_dir)), read_incidents_raw(spark, data_dir)
+    )
+
+
+def repeated_victim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_victim_ids(tagged_victims(read_victim_tables(spark, data_dir)))
+
+
+# --- estimates and samples ----------------------------------------------------
+
+
+def approx_distinct_cities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_cities_by_state(incidents(spark, data_dir))
+
+
+def approx_distinct_incidents_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_incidents_by_year(read_incidents_raw(spark, data_dir))
+
+
+def approx_casualty_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_casualty_quantiles_by_state(incidents(spark, data_dir))
+
+
+def approx_top_cities(spark: SparkSession, data_dir: str, phi: float = 0.01) -> DataFrame:
+    return approx.approx_top_cities(incidents(spark, data_dir), phi)
+
+
+def stratified_sample_by_state(
+    spark: SparkSession, data_dir: str, fraction: float = 0.1
+) -> DataFrame:
+    return approx.stratified_sample_by_state(incidents(spark, data_dir), fraction)
+
+
+def incident_link_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return links.incident_link_groups(incidents(spark, data_dir))
+
+
+# --- stored tables ------------------------------------------------------------
+
+
+def load_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate raw reports; store valid rows by incident year, quarantine the rest."""
+    return loading.load_reports(spark, read_incidents_raw(spark, data_dir))
+
+
+def load_victim_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four victim tables as one tagged table; quarantine negatives."""
+    return loading.load_victims(spark, read_victim_tables(spark, data_dir))
+
+
+def upsert_latest_reports(
+    spark: SparkSession, data_dir: str, table: str = "current_incidents"
+) -> DataFrame:
+    """Merge the reports of ``data_dir`` into the current-incident table."""
+    return maintenance.merge_latest(spark, read_incidents_raw(spark, data_dir), table)
+
+
+def zero_fill_year_by_year(
+    spark: SparkSession,
+    data_dir: str,
+    years=DEFAULT_YEARS,
+    table: str = "state_year_panel_by_year",
+) -> DataFrame:
+    """Store the summary, then append each listed year's zero rows in turn."""
+    ensure_checkpoint_dir(spark)
+    if catalog.table_exists(spark, table):
+        spark.sql(f"DROP TABLE `{table}`")
+        spark.sql(f"DROP TABLE IF EXISTS `{table}_filled_years`")
+    return maintenance.fill_years_one_by_one(
+        spark,
+        state_year_summary(spark, data_dir),
+        read_states(spark, data_dir),
+        read_incidents_raw(spark, data_dir),
+        table,
+        years,
+    )
+
+
+# --- streams ------------------------------------------------------------------
+
+
+def stream_load_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.stream_load_reports(spark, data_dir)
+
+
+def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.stream_dedup_reports(spark, data_dir)
+
+
+def stream_daily_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.stream_daily_incident_counts(spark, data_dir)
+
+
+def stream_state_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.stream_state_year_panel(spark, data_dir)
+
+
+def stream_upsert_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.stream_upsert_latest_reports(spark, data_dir)
+
+
+def stream_city_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.stream_city_sessions(spark, data_dir)
+
+
+def stream_rolling_30_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.stream_rolling_30_day_counts(spark, data_dir)
+
+
+def stream_state_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.stream_state_alerts(spark, data_dir)
+
+
+# --- the whole exploration ------------------------------------------------------
+
+EXPLORATION_STEPS = {
+    "incident_listing": profile.incident_listing,
+    "date_span": profile.date_span,
+    "incidents_by_year": profile.incidents_by_year,
+    "incidents_by_state": profile.incidents_by_state,
+    "city_share_window": profile.city_share_window,
+    "incidents_by_month": profile.incidents_by_month,
+    "avg_casualties": profile.avg_casualties,
+}
+
+
+def exploration_report(
+    spark: SparkSession, data_dir: str, prefix: str = "exploration_", years=DEFAULT_YEARS
+) -> DataFrame:
+    """Run the whole exploration and store every result as a table.
+
+    The cleaned incidents are stored once and every profile reads that stored
+    table, so deduplication runs a single time and later steps start from a
+    short lineage.  Returns one row per stored result: its name, table and
+    row count.
+    """
+    raw = read_incidents_raw(spark, data_dir)
+    states = read_states(spark, data_dir)
+    victims = read_victim_tables(spark, data_dir)
+    inc = catalog.replace_table(spark, _dedup(raw), prefix + INCIDENTS_TABLE)
+    results = {name: step(inc) for name, step in EXPLORATION_STEPS.items()}
+    results["state_counts"] = profile.state_counts(inc)
+    results["states_without_incidents"] = dimensions.states_without_incidents(states, raw)
+    results["missing_states_by_year"] = dimensions.missing_states_by_year(states, raw, years)
+    results["state_year_summary"] = panel.state_year_summary(inc, victims)
+    results["state_year_panel"] = panel.state_year_panel(inc, raw, states, victims, years)
+    manifest = [(INCIDENTS_TABLE, prefix + INCIDENTS_TABLE, inc.count())]
+    for name, df in results.items():
+        stored = catalog.replace_table(spark, df, prefix + name)
+        manifest.append((name, prefix + name, stored.count()))
+    catalog.create_or_replace_view(spark, prefix + PANEL_VIEW, prefix + "state_year_panel")
+    return spark.createDataFrame(manifest, "analysis STRING, table_name STRING, n_rows BIGINT")

@@ -56,6 +56,15 @@ def _guard_not_source(df: DataFrame, target_location: str | None) -> None:
             )
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on its file system if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        fs.mkdirs(hadoop_path)
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -66,8 +75,10 @@ def register_table(
     """Point catalog table ``name`` at ``location``, creating it if needed.
 
     Partitioned tables discover their partitions from the folder, so moving the
-    location moves all partitions at once.
+    location moves all partitions at once.  An empty result still gets its
+    folder, so the table reads as empty rather than missing.
     """
+    ensure_folder(spark, location)
     if table_exists(spark, name):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {_quote(name)}")
