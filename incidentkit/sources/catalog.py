@@ -45,17 +45,6 @@ def _ddl_columns(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def _guard_not_source(df: DataFrame, target_location: str | None) -> None:
-    """Refuse to replace a table with rows that are read from that same table."""
-    if not target_location:
-        return
-    for path in df.inputFiles():
-        if path.startswith(target_location.rstrip("/") + "/"):
-            raise ValueError(
-                f"refusing to overwrite {target_location}: it is also an input of the result"
-            )
-
-
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) on its file system if it does not exist."""
     jvm = spark.sparkContext._jvm
@@ -124,9 +113,10 @@ def replace_table(
 ) -> DataFrame:
     """Atomically replace the contents of stored table ``name`` with ``df``.
 
-    A rerun replaces, never appends.  Returns the stored table.
+    A rerun replaces, never appends.  No folder is ever overwritten: the rows
+    go to a fresh version folder, so ``df`` may even read the table it
+    replaces.  Returns the stored table.
     """
-    _guard_not_source(df, table_location(spark, name))
     location = write_version(spark, df, name, partition_by)
     data_cols = [f for f in df.schema.fields if f.name not in partition_by]
     part_cols = [df.schema[c] for c in partition_by]

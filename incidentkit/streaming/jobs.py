@@ -47,11 +47,15 @@ def report_stream(
     pattern: str = REPORT_FILES,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Arriving report files in ``source_dir`` matching ``pattern``, as a stream."""
-    reader = spark.readStream.schema(INCIDENTS_RAW_SCHEMA).option("pathGlobFilter", pattern)
+    """Arriving report files in ``source_dir`` matching ``pattern``, as a stream.
+
+    ``pattern`` is a glob below ``source_dir``; it may name files or folders of
+    Parquet part files.
+    """
+    reader = spark.readStream.schema(INCIDENTS_RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 class StreamPaths:
@@ -175,14 +179,23 @@ def stream_load_reports(
     return loaded_reports(spark, paths.output)
 
 
+LOADED_DDL = RAW_DDL + ", broken_rules ARRAY<STRING>, load_status STRING"
+
+
+def _sink_rows(spark: SparkSession, output: str, ddl: str) -> DataFrame:
+    """Committed rows of a file-sink folder (empty before the first batch)."""
+    return spark.read.schema(ddl).parquet(output)
+
+
 def loaded_reports(spark: SparkSession, output: str) -> DataFrame:
     """Valid rows of a streaming load (committed batches only)."""
-    rows = spark.read.parquet(output)
+    rows = _sink_rows(spark, output, LOADED_DDL)
     return rows.where(F.col("load_status") == VALID).select(*RAW_COLUMNS)
 
 
 def quarantined_reports(spark: SparkSession, output: str) -> DataFrame:
-    rows = spark.read.parquet(output)
+    """Rows a streaming load set aside, with the rules they broke."""
+    rows = _sink_rows(spark, output, LOADED_DDL)
     return rows.where(F.col("load_status") != VALID).select(*RAW_COLUMNS, "broken_rules")
 
 
@@ -199,7 +212,8 @@ def stream_dedup_reports(
         .outputMode("append")
     )
     _run_until_caught_up(writer, once)
-    return spark.read.parquet(paths.output).select(*INCIDENT_COLUMNS)
+    ddl = ", ".join(RAW_DDL.split(", ")[:7])
+    return _sink_rows(spark, paths.output, ddl).select(*INCIDENT_COLUMNS)
 
 
 # --- merged table ----------------------------------------------------------

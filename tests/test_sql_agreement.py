@@ -16,7 +16,7 @@ from tests.helpers import as_bag, duckdb_rows, spark_rows
 NAMES = sql_statements.names()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql(spark, name, scale):
     folder = sf_dir(scale)
