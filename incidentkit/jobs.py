@@ -211,7 +211,6 @@ def panel_rows(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataF
     """The panel of ``data_dir`` as a lazy DataFrame (not stored)."""
     return panel.state_year_panel(
         incidents(spark, data_dir),
-        read_incidents_raw(spark, data_dir),
         read_states(spark, data_dir),
         read_victim_tables(spark, data_dir),
         years,
@@ -462,7 +461,7 @@ def exploration_report(
     results["states_without_incidents"] = dimensions.states_without_incidents(states, raw)
     results["missing_states_by_year"] = dimensions.missing_states_by_year(states, raw, years)
     results["state_year_summary"] = panel.state_year_summary(inc, victims)
-    results["state_year_panel"] = panel.state_year_panel(inc, raw, states, victims, years)
+    results["state_year_panel"] = panel.state_year_panel(inc, states, victims, years)
     manifest = [(INCIDENTS_TABLE, prefix + INCIDENTS_TABLE, inc.count())]
     for name, df in results.items():
         stored = catalog.replace_table(spark, df, prefix + name)

@@ -31,14 +31,18 @@ def absent_members(
     group whose facts include a NULL value yields no rows.
     """
     keys = list(group_cols)
-    observed = facts.select(*keys, F.col(fact_col).alias("__value")).dropDuplicates()
+    # One aggregate gives the distinct values and a NULL flag per group; each
+    # join reads a column-pruned, partially aggregated copy of it, so only the
+    # compared columns are scanned and at most one row per value and task is
+    # shuffled.
+    observed = facts.groupBy(*keys, F.col(fact_col).alias("__value")).agg(
+        F.max(F.col(fact_col).isNull()).alias("__is_null")
+    )
     cond = [members[member_col] == observed["__value"]]
     cond += [members[k] == observed[k] for k in keys]
     result = members.join(observed, on=cond, how="left_anti")
     if null_aware:
-        null_groups = observed.where(F.col("__value").isNull()).select(
-            *keys, F.lit(True).alias("__has_null")
-        )
+        null_groups = observed.where(F.col("__is_null")).select(*keys, "__is_null")
         if keys:
             result = result.join(null_groups, on=keys, how="left_anti")
         else:

@@ -23,6 +23,7 @@ from incidentkit.operators.fanout import (
     side_stats,
     side_sum_over_join,
 )
+from incidentkit.operators.absent import absent_members
 from incidentkit.plans.dimensions import _years_frame, missing_state_pairs, state_names
 from incidentkit.sources.files import tagged_victims
 from incidentkit.sources.schema import (
@@ -87,20 +88,36 @@ def zero_fill_rows(
     return pairs.select(F.col("state_name").alias("state"), F.col("year").cast("int"), *zeros)
 
 
+def zero_rows_for_summary(
+    summary: DataFrame, states: DataFrame, years: Iterable[int] = DEFAULT_YEARS
+) -> DataFrame:
+    """Zero rows for the lookup cells of listed years that ``summary`` lacks.
+
+    The summary has a group for every (state, year) that some report names, so
+    its keys answer the presence test; a NULL state group blocks its year.
+    """
+    years = list(years)
+    grid = _years_frame(state_names(states), years)
+    observed = summary.where(F.col("year").isin(years)).select("year", "state")
+    missing = absent_members(grid, "state_name", observed, "state", group_cols=["year"])
+    zeros = [F.lit(0).cast("long").alias(m) for m in PANEL_MEASURES]
+    return missing.select(F.col("state_name").alias("state"), F.col("year").cast("int"), *zeros)
+
+
 def state_year_panel(
     incidents: DataFrame,
-    reports: DataFrame,
     states: DataFrame,
     victims: dict[str, DataFrame],
     years: Iterable[int] = DEFAULT_YEARS,
 ) -> DataFrame:
     """Summary rows plus zero rows for the empty lookup cells of listed years.
 
-    ``reports`` are the raw reports (the zero-row test only needs which states
-    occur per year, which deduplication does not change).
+    The zero rows are derived from the summary's own keys.  That branch uses
+    no measure, so Catalyst drops the victim join (its key is unique) and the
+    deduplication for it, leaving a two-column scan of the reports.
     """
     summary = state_year_summary(incidents, victims)
-    return summary.unionByName(zero_fill_rows(states, reports, years))
+    return summary.unionByName(zero_rows_for_summary(summary, states, years))
 
 
 def panel_fanout_check(incidents: DataFrame, victims: dict[str, DataFrame]) -> DataFrame:

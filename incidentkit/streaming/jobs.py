@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from incidentkit.functions.calendar import calendar_year, incident_date
-from incidentkit.operators.absent import absent_members
 from incidentkit.operators.fanout import join_side_stats, multiplicity, side_sum_over_join
 from incidentkit.plans import bursts
-from incidentkit.plans.dimensions import _years_frame, state_names
-from incidentkit.plans.panel import SOURCES, victim_stats
+from incidentkit.plans.panel import SOURCES, victim_stats, zero_rows_for_summary
 from incidentkit.session import checkpoint_root, new_version_id, source_tag, warehouse_root
 from incidentkit.sources import catalog
 from incidentkit.sources.files import read_states, read_victim_tables
@@ -22,7 +20,6 @@ from incidentkit.sources.schema import (
     INCIDENT_COLUMNS,
     INCIDENTS_RAW_SCHEMA,
     PANEL_COLUMNS,
-    PANEL_MEASURES,
     RAW_COLUMNS,
     VICTIM_MEASURES,
 )
@@ -356,18 +353,10 @@ def stream_state_year_panel(
             )
         )
     summary_stream = joined.groupBy("state", "year").agg(*aggs)
-    names = state_names(states)
-
     def build(summary: DataFrame) -> DataFrame:
-        grid = _years_frame(names, years)
-        observed = summary.where(F.col("year").isin(years)).select("year", "state")
-        missing = absent_members(grid, "state_name", observed, "state", group_cols=["year"])
-        zeros = missing.select(
-            F.col("state_name").alias("state"),
-            F.col("year").cast("int"),
-            *[F.lit(0).cast("long").alias(m) for m in PANEL_MEASURES],
+        return summary.select(*PANEL_COLUMNS).unionByName(
+            zero_rows_for_summary(summary, states, years)
         )
-        return summary.select(*PANEL_COLUMNS).unionByName(zeros)
 
     writer = (
         summary_stream.writeStream.outputMode("complete")

@@ -99,7 +99,7 @@ def test_gaps_and_panel(spark):
     pre = {r[0]: r for r in rows(panel.state_year_summary_preaggregated(inc, victims))}
     assert pre["Birch"] == ("Birch", 2020, 1, 4, 12, 0, 3, 1, 0)
     assert panel.zero_fill_rows(states, raw, YEARS).count() == 9
-    assert panel.state_year_panel(inc, raw, states, victims, YEARS).count() == 13
+    assert panel.state_year_panel(inc, states, victims, YEARS).count() == 13
     fan = {r[0]: r for r in rows(panel.panel_fanout_check(inc, victims))}
     assert fan[2020] == (2020, 2, 3, 1)
 
@@ -119,7 +119,7 @@ def test_null_state_blocks_not_in(spark):
         (2021, 0),
         (2022, 2),
     ]
-    assert panel.state_year_panel(inc, raw, states, victims, YEARS).count() == 11
+    assert panel.state_year_panel(inc, states, victims, YEARS).count() == 11
 
 
 def test_empty_reports_list_every_name(spark):
@@ -140,7 +140,7 @@ def test_dense_grid_and_reporting_shapes(spark):
     assert grid.count() == 3 * 4
     dog = [r for r in rows(grid) if r[0] == "Dogwood"]
     assert dog == []
-    full = panel.state_year_panel(inc, raw, states, victims, YEARS)
+    full = panel.state_year_panel(inc, states, victims, YEARS)
     totals = {r[0]: r for r in rows(panel.panel_year_totals(full)) if not r[1]}
     grand = [r for r in rows(panel.panel_year_totals(full)) if r[1]][0]
     assert grand[2] == 8  # total_incidents over summary rows; zero rows add 0

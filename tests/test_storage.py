@@ -12,7 +12,7 @@ from incidentkit.sources import catalog
 from incidentkit.sources.schema import INCIDENT_COLUMNS, RAW_COLUMNS
 from incidentkit.storage import loading, maintenance
 from tests.conftest import sf_dir
-from tests.fixtures import REPORTED, raw_frame, states_frame, victim_frames, write_folder, ts
+from tests.fixtures import raw_frame, states_frame, victim_frames, write_folder, ts
 from tests.helpers import as_bag
 
 
@@ -108,7 +108,7 @@ def test_year_by_year_fill_equals_panel_and_resumes(spark):
     from incidentkit.plans import panel
 
     summary = panel.state_year_summary(inc, victims)
-    want = _bag(panel.state_year_panel(inc, raw, states, victims))
+    want = _bag(panel.state_year_panel(inc, states, victims))
     maintenance.fill_years_one_by_one(spark, summary, states, raw, "fill_t", [2019, 2020])
     # a stop after appending 2021 but before recording it: the redo adds nothing twice
     from incidentkit.plans.panel import zero_fill_rows

@@ -58,7 +58,7 @@ def test_streams_match_batch(spark):
 
     victims = read_victim_tables(spark, folder)
     states = read_states(spark, folder)
-    want_panel = panel.state_year_panel(inc, raw, states, victims)
+    want_panel = panel.state_year_panel(inc, states, victims)
     assert _bag(run(stream_jobs.stream_state_year_panel)) == _bag(want_panel)
 
     city_days = bursts.daily_counts(inc, ["state", "city"])
