@@ -1,8 +1,9 @@
 """Sketch-based estimates and sampling.
 
-The estimates use mergeable sketches (HyperLogLog++ and Greenwald-Khanna
-quantile summaries) that Spark aggregates partially in every task, so skewed
-groups are summarised before the shuffle.
+The estimates use mergeable sketches (DataSketches HyperLogLog and
+Greenwald-Khanna quantile summaries) that Spark aggregates partially in every
+task, so skewed groups are summarised before the shuffle and only one small
+sketch per group and task crosses the network.
 """
 
 from __future__ import annotations
@@ -14,18 +15,27 @@ from incidentkit.functions.calendar import calendar_year
 from incidentkit.sources.schema import INCIDENT_COLUMNS
 
 
-def approx_distinct_cities_by_state(incidents: DataFrame, rsd: float = 0.01) -> DataFrame:
+def _distinct_estimate(col: str, lg_k: int) -> F.Column:
+    """Aggregate: HyperLogLog estimate of distinct non-NULL values.
+
+    The sketch keeps ``2 ** lg_k`` buckets, a relative standard error of about
+    ``1.04 / sqrt(2 ** lg_k)`` (0.8% at 14, 0.4% at 16); small sets are
+    counted exactly.
+    """
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    return F.coalesce(estimate, F.lit(0)).cast("long")
+
+
+def approx_distinct_cities_by_state(incidents: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-NULL cities per state value."""
-    out = incidents.groupBy("state").agg(
-        F.approx_count_distinct("city", rsd).cast("long").alias("n_cities_estimate")
-    )
+    out = incidents.groupBy("state").agg(_distinct_estimate("city", lg_k).alias("n_cities_estimate"))
     return out.orderBy(F.asc_nulls_first("state"))
 
 
-def approx_distinct_incidents_by_year(reports: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_incidents_by_year(reports: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct incident ids per incident year."""
     out = reports.groupBy(calendar_year().alias("year")).agg(
-        F.approx_count_distinct("incident_id", rsd).cast("long").alias("n_ids_estimate")
+        _distinct_estimate("incident_id", lg_k).alias("n_ids_estimate")
     )
     return out.orderBy(F.asc_nulls_first("year"))
 
