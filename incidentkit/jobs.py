@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidentkit.plans import approx, dimensions, links, panel, profile, quality
+from incidentkit.plans import approx, dimensions, links, names, panel, profile, quality, seasonal
 from incidentkit.plans.incidents import dedup_incidents as _dedup
 from incidentkit.session import ensure_checkpoint_dir
 from incidentkit.sources import catalog
@@ -324,6 +324,29 @@ def repeated_victim_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_victim_ids(tagged_victims(read_victim_tables(spark, data_dir)))
 
 
+def city_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.city_name_matching(read_states(spark, data_dir), incidents(spark, data_dir))
+
+
+# --- monthly series -----------------------------------------------------------
+
+
+def anomalous_state_months(
+    spark: SparkSession, data_dir: str, z_threshold: float = 3.0, min_count: int = 5
+) -> DataFrame:
+    return seasonal.anomalous_state_months(
+        read_states(spark, data_dir), incidents(spark, data_dir), z_threshold, min_count
+    )
+
+
+def forecast_monthly_incidents(
+    spark: SparkSession, data_dir: str, horizon: int = 6, history_months: int = 12
+) -> DataFrame:
+    return seasonal.forecast_monthly_incidents(
+        read_states(spark, data_dir), incidents(spark, data_dir), horizon, history_months
+    )
+
+
 # --- estimates and samples ----------------------------------------------------
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentkit.functions.calendar import calendar_year, in_years
-from incidentkit.functions.text import loose_key
+from incidentkit.functions.text import loose_key, trim_unicode
 from incidentkit.operators.absent import absent_members
 from incidentkit.sources.schema import DEFAULT_YEARS
 
@@ -123,6 +123,20 @@ def _loose_name_map(states: DataFrame) -> DataFrame:
     )
 
 
+def resolve_state_names(states: DataFrame, frame: DataFrame, col: str = "state") -> DataFrame:
+    """Add ``state_name``: the lookup name ``col`` loosely matches, else the
+    reported value with its surrounding white space trimmed (NULL stays NULL).
+
+    Meant for aggregated frames (one row per reported value and group), where
+    the join with the small name map is cheap and broadcast by size.
+    """
+    keyed = frame.withColumn("__key", loose_key(col))
+    out = keyed.join(_loose_name_map(states), on="__key", how="left")
+    return out.withColumn(
+        "state_name", F.coalesce(F.col("matched_name"), trim_unicode(col))
+    ).drop("__key", "matched_name")
+
+
 def unknown_state_values(states: DataFrame, incidents: DataFrame) -> DataFrame:
     """Reported state values outside the lookup, with their tolerant match."""
     counts = (
