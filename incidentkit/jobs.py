@@ -9,7 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidentkit.plans import approx, dimensions, links, names, panel, profile, quality, seasonal
+from incidentkit.plans import (
+    approx,
+    classifier,
+    dimensions,
+    links,
+    names,
+    panel,
+    profile,
+    quality,
+    seasonal,
+)
 from incidentkit.plans.incidents import dedup_incidents as _dedup
 from incidentkit.session import ensure_checkpoint_dir
 from incidentkit.sources import catalog
@@ -347,6 +357,11 @@ def forecast_monthly_incidents(
     )
 
 
+def fatality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident scored by a model trained on the others (see plans.classifier)."""
+    return classifier.fatality_classifier(incidents(spark, data_dir))
+
+
 # --- estimates and samples ----------------------------------------------------
 
 
