@@ -251,9 +251,16 @@ def refresh_state_year_panel(
 
     The whole panel is recomputed from all reports (late ones included) and
     swapped in atomically; a stopped run leaves the previous panel, and the
-    next run completes the refresh.  The view keeps reading the table.
+    next run completes the refresh.  An existing view is redefined in place
+    (``ALTER VIEW``), so grants and dependants on it stay; a missing one is
+    created.
     """
-    return state_year_panel(spark, data_dir, years)
+    stored = catalog.replace_table(spark, panel_rows(spark, data_dir, years), PANEL_TABLE)
+    if catalog.table_exists(spark, PANEL_VIEW):
+        catalog.alter_view(spark, PANEL_VIEW, PANEL_TABLE)
+    else:
+        catalog.create_or_replace_view(spark, PANEL_VIEW, PANEL_TABLE)
+    return stored
 
 
 def panel_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:

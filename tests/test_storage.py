@@ -143,3 +143,18 @@ def test_staged_counts_table_is_replaced(spark):
     assert first == jobs.city_share_window(spark, folder).collect()
     total = spark.table("state_counts").agg(F.sum("number_incidents")).first()[0]
     assert total == jobs.incidents(spark, folder).count()
+
+
+def test_refresh_redefines_the_published_view(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    before = write_folder(spark, root + "/before")
+    # One more incident, in a state outside the lookup: one more panel row.
+    extra = [(8, ts("2021-06-01 00:00:00"), "Elm", "Eden", "8 Bay St", 0, 1)]
+    after = write_folder(spark, root + "/after", extra=extra)
+    jobs.state_year_panel(spark, before)
+    assert spark.table("state_year_panel_view").count() == 13
+    refreshed = jobs.refresh_state_year_panel(spark, after)
+    assert refreshed.count() == 14
+    view = spark.table("state_year_panel_view")
+    assert view.count() == 14
+    assert view.where("state = 'Elm' AND year = 2021").count() == 1
