@@ -2,10 +2,12 @@
 
 The model is a Spark ML pipeline, a logistic regression over features from
 the incident's state, city, date and injured count.  Everything it does is a
-distributed Spark job: the state vocabulary is one small aggregate, city names
-are hashed into a fixed-size vector (so the feature width does not grow with
-the number of cities), and each optimisation step is one tree-aggregate over
-the training rows.
+distributed Spark job.  States and cities are hashed into one fixed-size
+vector, so the feature width does not grow with the number of places and no
+vocabulary pass over the data is needed; the regression reads the training
+rows once into its own cache and each optimisation step is one tree-aggregate
+over them.  The fitted model is a few thousand coefficients whatever the size
+of the data.
 
 Training and evaluation rows are split by a hash of ``incident_id``: about one
 incident in five is held out.  The split is deterministic and keeps every
@@ -19,15 +21,15 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Injured counts above this share one bucket.
 MAX_INJURED_BUCKET = 20
-# Width of the hashed city vector.
-CITY_FEATURES = 1 << 12
+# Width of the hashed state and city vector.
+PLACE_FEATURES = 1 << 12
 # One incident in HOLDOUT_BUCKETS is held out for evaluation.
 HOLDOUT_BUCKETS = 5
 
@@ -38,6 +40,15 @@ _FEATURES = "features"
 _LABEL = "label"
 
 
+def _nominal(values: int) -> dict:
+    """Column metadata declaring a category index with ``values`` categories.
+
+    With it, the one-hot encoder knows each vector's width without a pass
+    over the data to find the largest index.
+    """
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}
+
+
 def _key(col: str) -> Column:
     return F.lower(F.trim(F.col(col)))
 
@@ -74,9 +85,15 @@ def feature_frame(incidents: DataFrame) -> DataFrame:
         ).alias("city_key"),
         F.coalesce((F.year(ts) - 2020) / 10.0, F.lit(0.0)).alias("year_offset"),
         ts.isNull().cast("double").alias("date_missing"),
-        F.coalesce(F.month(ts), F.lit(0)).cast("double").alias("month_idx"),
-        F.coalesce(F.dayofweek(ts), F.lit(0)).cast("double").alias("weekday_idx"),
-        injured_bucket.cast("double").alias("injured_bucket"),
+        F.coalesce(F.month(ts), F.lit(0))
+        .cast("double")
+        .alias("month_idx", metadata=_nominal(13)),
+        F.coalesce(F.dayofweek(ts), F.lit(0))
+        .cast("double")
+        .alias("weekday_idx", metadata=_nominal(8)),
+        injured_bucket.cast("double").alias(
+            "injured_bucket", metadata=_nominal(MAX_INJURED_BUCKET + 3)
+        ),
         F.log1p(F.greatest(F.coalesce(injured, F.lit(0)), F.lit(0)).cast("double"))
         .alias("injured_log"),
         is_holdout(F.col("incident_id")).alias("held_out"),
@@ -84,26 +101,22 @@ def feature_frame(incidents: DataFrame) -> DataFrame:
 
 
 def build_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    """State index, one-hot encodings, hashed city and the logistic regression."""
-    state_index = StringIndexer(
-        inputCol="state_key", outputCol="state_idx", handleInvalid="keep"
-    )
+    """One-hot calendar and injured buckets, hashed places, the logistic regression."""
     one_hot = OneHotEncoder(
-        inputCols=["state_idx", "month_idx", "weekday_idx", "injured_bucket"],
-        outputCols=["state_vec", "month_vec", "weekday_vec", "injured_vec"],
+        inputCols=["month_idx", "weekday_idx", "injured_bucket"],
+        outputCols=["month_vec", "weekday_vec", "injured_vec"],
         dropLast=False,
         handleInvalid="keep",
     )
-    city_hash = FeatureHasher(
-        inputCols=["city_key"],
-        outputCol="city_vec",
-        numFeatures=CITY_FEATURES,
-        categoricalCols=["city_key"],
+    place_hash = FeatureHasher(
+        inputCols=["state_key", "city_key"],
+        outputCol="place_vec",
+        numFeatures=PLACE_FEATURES,
+        categoricalCols=["state_key", "city_key"],
     )
     assemble = VectorAssembler(
         inputCols=[
-            "state_vec",
-            "city_vec",
+            "place_vec",
             "month_vec",
             "weekday_vec",
             "injured_vec",
@@ -121,7 +134,7 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
         maxIter=max_iter,
         standardization=False,
     )
-    return Pipeline(stages=[state_index, one_hot, city_hash, assemble, model])
+    return Pipeline(stages=[one_hot, place_hash, assemble, model])
 
 
 def train(features: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
