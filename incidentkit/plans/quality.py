@@ -106,7 +106,8 @@ def repeat_locations(incidents: DataFrame) -> DataFrame:
     """Addresses where at least two distinct incident ids happened.
 
     Two aggregation levels: first per (location, id), then per location, so the
-    distinct count never needs a per-location set.
+    distinct count never needs a per-location set.  A NULL id is not an id: it
+    adds no incident, though its dates still count.
     """
     located = incidents.where(
         F.col("state").isNotNull() & F.col("city").isNotNull() & F.col("address").isNotNull()
@@ -115,7 +116,7 @@ def repeat_locations(incidents: DataFrame) -> DataFrame:
         F.min(incident_date()).alias("first_date"), F.max(incident_date()).alias("last_date")
     )
     out = per_id.groupBy("state", "city", "address").agg(
-        F.count(F.lit(1)).alias("n_incidents"),
+        F.count("incident_id").alias("n_incidents"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     )
