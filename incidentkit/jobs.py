@@ -291,6 +291,12 @@ def victim_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def victim_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.victim_totals_by_year(
+        incidents(spark, data_dir), read_victim_tables(spark, data_dir)
+    )
+
+
 def incidents_with_youth_victims(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.incidents_with_youth_victims(
         incidents(spark, data_dir), read_victim_tables(spark, data_dir)

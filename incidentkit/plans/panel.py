@@ -191,6 +191,46 @@ def victim_share_by_state(incidents: DataFrame, victims: dict[str, DataFrame]) -
     return out.withColumn("youth_share", share).orderBy(F.asc_nulls_first("state"))
 
 
+def victim_totals_by_year(incidents: DataFrame, victims: dict[str, DataFrame]) -> DataFrame:
+    """Child and teen casualties beside all casualties, per incident year.
+
+    Rolls up the pre-aggregated summary (each victim table summed once per
+    incident, so repeated victim ids do not inflate totals) from state-year
+    rows to years; a NULL year (incidents without a timestamp) is its own
+    row.  ``youth_killed_share`` and ``youth_injured_share`` relate the child
+    and teen sums to the incidents' own killed and injured totals, NULL when
+    that total is 0 or unknown; victim tables and incident counts come from
+    different sources, so a share can exceed 1.
+    """
+    summary = state_year_summary_preaggregated(incidents, victims)
+    sums = ["total_incidents", "total_killed", "total_injured"]
+    renamed = {
+        "total_ck": "children_killed",
+        "total_ci": "children_injured",
+        "total_tk": "teens_killed",
+        "total_ti": "teens_injured",
+    }
+    out = summary.groupBy("year").agg(
+        *[F.sum(c).cast("long").alias(c) for c in sums],
+        *[F.sum(c).cast("long").alias(name) for c, name in renamed.items()],
+    )
+
+    def share(part: F.Column, whole: str) -> F.Column:
+        return F.when(F.col(whole) > 0, part.cast("double") / F.col(whole))
+
+    return out.select(
+        "year",
+        *sums,
+        *renamed.values(),
+        share(F.col("children_killed") + F.col("teens_killed"), "total_killed").alias(
+            "youth_killed_share"
+        ),
+        share(F.col("children_injured") + F.col("teens_injured"), "total_injured").alias(
+            "youth_injured_share"
+        ),
+    ).orderBy(F.asc_nulls_first("year"))
+
+
 def incidents_with_youth_victims(
     incidents: DataFrame, victims: dict[str, DataFrame]
 ) -> DataFrame:
