@@ -263,6 +263,15 @@ def refresh_state_year_panel(
     return stored
 
 
+def state_month_panel(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataFrame:
+    return panel.state_month_panel(
+        incidents(spark, data_dir),
+        read_states(spark, data_dir),
+        read_victim_tables(spark, data_dir),
+        years,
+    )
+
+
 def panel_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.panel_fanout_check(incidents(spark, data_dir), read_victim_tables(spark, data_dir))
 

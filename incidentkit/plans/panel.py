@@ -11,12 +11,13 @@ lookup, unlisted years and NULL sums stay as they are.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentkit.functions.calendar import calendar_year
+from incidentkit.functions.calendar import calendar_year, in_years
 from incidentkit.operators.fanout import (
     join_side_stats,
     multiplicity,
@@ -120,6 +121,56 @@ def state_year_panel(
     return summary.unionByName(zero_rows_for_summary(summary, states, years))
 
 
+MONTH_PANEL_COLUMNS = ["state", "month"] + PANEL_MEASURES
+
+
+def state_month_panel(
+    incidents: DataFrame,
+    states: DataFrame,
+    victims: dict[str, DataFrame],
+    years: Iterable[int] = DEFAULT_YEARS,
+) -> DataFrame:
+    """The panel at state by calendar-month grain over the listed years.
+
+    ``month`` is the first day of the month.  Incidents of the listed years
+    (the year filter reaches the scan as timestamp ranges) are grouped by
+    reported state, compared exactly, and month; each victim table is summed
+    once per incident, so repeated victim ids do not inflate totals.  Every
+    non-NULL lookup name gets an all-zero row for each listed month in which
+    no incident names it; states outside the lookup and the NULL state keep
+    only their observed rows.  The month grid is exploded from a literal
+    array, and both sides of the gap test are one row per state and month.
+    """
+    years = sorted(set(int(y) for y in years))
+    facts = incidents.where(in_years(years)).select(
+        "incident_id",
+        "state",
+        F.trunc(F.to_date("incident_ts"), "month").alias("month"),
+        "n_killed",
+        "n_injured",
+    )
+    joined = join_side_stats(facts, victim_stats(victims), SOURCES)
+    aggs = [
+        F.count(F.lit(1)).cast("long").alias("total_incidents"),
+        F.sum("n_killed").cast("long").alias("total_killed"),
+        F.sum("n_injured").cast("long").alias("total_injured"),
+    ]
+    for source in SOURCES:
+        aggs.append(F.sum(f"s_{source}").cast("long").alias(f"total_{VICTIM_MEASURES[source]}"))
+    observed = joined.groupBy("state", "month").agg(*aggs)
+    months = F.array(*[F.lit(dt.date(y, m, 1)) for y in years for m in range(1, 13)])
+    grid = (
+        state_names(states)
+        .where(F.col("state_name").isNotNull())
+        .select(F.col("state_name").alias("state"), F.explode(months).alias("month"))
+    )
+    missing = grid.join(observed.select("state", "month"), on=["state", "month"], how="left_anti")
+    zeros = missing.select(
+        "state", "month", *[F.lit(0).cast("long").alias(m) for m in PANEL_MEASURES]
+    )
+    return observed.select(*MONTH_PANEL_COLUMNS).unionByName(zeros)
+
+
 def panel_fanout_check(incidents: DataFrame, victims: dict[str, DataFrame]) -> DataFrame:
     """Per year: incidents, rows after the chained left join, and the excess."""
     joined = join_side_stats(_incident_frame(incidents), victim_stats(victims), SOURCES)
