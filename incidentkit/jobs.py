@@ -272,6 +272,12 @@ def state_month_panel(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -
     )
 
 
+def city_year_panel(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, years=DEFAULT_YEARS
+) -> DataFrame:
+    return panel.city_year_panel(incidents(spark, data_dir), state, years)
+
+
 def panel_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.panel_fanout_check(incidents(spark, data_dir), read_victim_tables(spark, data_dir))
 

@@ -28,6 +28,7 @@ from incidentkit.operators.absent import absent_members
 from incidentkit.plans.dimensions import _years_frame, missing_state_pairs, state_names
 from incidentkit.sources.files import tagged_victims
 from incidentkit.sources.schema import (
+    DEFAULT_STATE,
     DEFAULT_YEARS,
     PANEL_COLUMNS,
     PANEL_MEASURES,
@@ -171,6 +172,48 @@ def state_month_panel(
     return observed.select(*MONTH_PANEL_COLUMNS).unionByName(zeros)
 
 
+CITY_MEASURES = ["total_incidents", "total_killed", "total_injured"]
+
+
+def city_year_panel(
+    incidents: DataFrame, state: str = DEFAULT_STATE, years: Iterable[int] = DEFAULT_YEARS
+) -> DataFrame:
+    """Incidents, killed and injured per city and listed year within one state.
+
+    The state is matched exactly and the listed years as timestamp ranges,
+    so both filters reach the scan.  Every non-NULL city that the state's
+    incidents name in the listed years gets an all-zero row for each listed
+    year without an incident there; a NULL city keeps only its observed rows.
+    Counts are grouped per city and year first (a partial aggregate absorbs a
+    busy city), and the zero grid is built from those few rows.
+    """
+    years = sorted(set(int(y) for y in years))
+    facts = incidents.where((F.col("state") == F.lit(state)) & in_years(years))
+    observed = facts.groupBy("city", calendar_year().alias("year")).agg(
+        F.count(F.lit(1)).cast("long").alias("total_incidents"),
+        F.sum("n_killed").cast("long").alias("total_killed"),
+        F.sum("n_injured").cast("long").alias("total_injured"),
+    )
+    year_array = F.array(*[F.lit(y) for y in years])
+    grid = (
+        observed.where(F.col("city").isNotNull())
+        .select("city")
+        .distinct()
+        .select("city", F.explode(year_array).alias("year"))
+    )
+    missing = grid.join(observed.select("city", "year"), on=["city", "year"], how="left_anti")
+    zeros = missing.select(
+        "city",
+        "year",
+        *[F.lit(0).cast("long").alias(m) for m in CITY_MEASURES],
+    )
+    return (
+        observed.unionByName(zeros)
+        .select(F.lit(state).alias("state"), "city", F.col("year").cast("int"), *CITY_MEASURES)
+        .orderBy(F.asc_nulls_first("city"), "year")
+    )
+
+
 def panel_fanout_check(incidents: DataFrame, victims: dict[str, DataFrame]) -> DataFrame:
     """Per year: incidents, rows after the chained left join, and the excess."""
     joined = join_side_stats(_incident_frame(incidents), victim_stats(victims), SOURCES)
