@@ -100,7 +100,7 @@ def feature_frame(incidents: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def build_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
     """One-hot calendar and injured buckets, hashed places, the logistic regression."""
     one_hot = OneHotEncoder(
         inputCols=["month_idx", "weekday_idx", "injured_bucket"],
@@ -137,7 +137,7 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[one_hot, place_hash, assemble, model])
 
 
-def train(features: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
+def train(features: DataFrame, reg_param: float = 0.01, max_iter: int = 20) -> PipelineModel:
     """Fit the pipeline on the labelled rows that are not held out."""
     training = features.where(F.col(_LABEL).isNotNull() & ~F.col("held_out"))
     return build_pipeline(reg_param, max_iter).fit(training)
@@ -161,7 +161,7 @@ def score(model: PipelineModel, features: DataFrame, threshold: float = 0.5) ->
 
 
 def fatality_classifier(
-    incidents: DataFrame, reg_param: float = 0.01, max_iter: int = 50, threshold: float = 0.5
+    incidents: DataFrame, reg_param: float = 0.01, max_iter: int = 20, threshold: float = 0.5
 ) -> DataFrame:
     """Train on the incidents and return every incident scored.
 
