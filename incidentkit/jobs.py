@@ -7,6 +7,8 @@ was stored; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentkit.plans import (
@@ -507,6 +509,9 @@ EXPLORATION_STEPS = {
     "avg_casualties": profile.avg_casualties,
 }
 
+# Results of the exploration stored at the same time.
+EXPLORATION_WRITERS = 4
+
 
 def exploration_report(
     spark: SparkSession, data_dir: str, prefix: str = "exploration_", years=DEFAULT_YEARS
@@ -515,8 +520,10 @@ def exploration_report(
 
     The cleaned incidents are stored once and every profile reads that stored
     table, so deduplication runs a single time and later steps start from a
-    short lineage.  Returns one row per stored result: its name, table and
-    row count.
+    short lineage.  The results after it are independent of each other, so
+    a few of them are written at once as concurrent Spark jobs that share the
+    cluster.  Returns one row per stored result: its name, table and row
+    count, in a fixed order.
     """
     raw = read_incidents_raw(spark, data_dir)
     states = read_states(spark, data_dir)
@@ -529,8 +536,13 @@ def exploration_report(
     results["state_year_summary"] = panel.state_year_summary(inc, victims)
     results["state_year_panel"] = panel.state_year_panel(inc, states, victims, years)
     manifest = [(INCIDENTS_TABLE, prefix + INCIDENTS_TABLE, inc.count())]
-    for name, df in results.items():
+
+    def store(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        name, df = item
         stored = catalog.replace_table(spark, df, prefix + name)
-        manifest.append((name, prefix + name, stored.count()))
+        return name, prefix + name, stored.count()
+
+    with ThreadPoolExecutor(max_workers=EXPLORATION_WRITERS) as pool:
+        manifest.extend(pool.map(store, results.items()))
     catalog.create_or_replace_view(spark, prefix + PANEL_VIEW, prefix + "state_year_panel")
     return spark.createDataFrame(manifest, "analysis STRING, table_name STRING, n_rows BIGINT")
