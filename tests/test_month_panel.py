@@ -1,11 +1,14 @@
-"""State-by-month panel on the hand-sized fixture, checked in plain Python."""
+"""State-by-month panel on the hand-sized fixture, checked in plain Python, and
+the yearly youth casualty totals checked against their own laws."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from incidentkit import jobs
 from incidentkit.plans import panel
 from incidentkit.plans.incidents import dedup_incidents
+from tests.conftest import sf_dir
 from tests.fixtures import NULL_STATE_ROW, RAW_ROWS, raw_frame, states_frame, victim_frames
 
 YEARS = [2019, 2020, 2021, 2022]
@@ -33,3 +36,16 @@ def test_month_panel_fills_every_empty_lookup_month(spark):
         assert rows[key].total_incidents == 0 and rows[key].total_ti == 0
     # States outside the lookup and the NULL state appear only where observed.
     assert sum(1 for s, _ in rows if s not in LOOKUP) == sum(1 for s, _ in observed if s not in LOOKUP)
+
+
+def test_victim_totals_by_year_add_up(spark):
+    folder = sf_dir("sf0.01")
+    rows = jobs.victim_totals_by_year(spark, folder).collect()
+    assert sum(r.total_incidents for r in rows) == jobs.incidents(spark, folder).count()
+    assert len({r.year for r in rows}) == len(rows)
+    for r in rows:
+        if r.total_killed:
+            want = (r.children_killed + r.teens_killed) / r.total_killed
+            assert abs(r.youth_killed_share - want) < 1e-12
+        else:
+            assert r.youth_killed_share is None
