@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentkit.llm.common import staged
+from incidentkit.llm.common import blocks, staged
 
 _CONTROL = r"(/?(?:s>|INST\]))"
 _TO_ESCAPE = re.compile(r"([<\[])(\\*)" + _CONTROL)
@@ -116,7 +116,7 @@ def formatted(branches: DataFrame) -> DataFrame:
     """(conv_id, leaf, formatted, loss_starts, loss_ends), one row per branch."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             rows = [format_turns([tuple(t.values()) for t in turns]) for turns in batch.column("turns").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("conv_id"), batch.column("leaf"), pa.array([r[0] for r in rows], pa.string()),
@@ -137,7 +137,7 @@ def read_back(texts: DataFrame) -> DataFrame:
     """Per training text: turns, digest of all turns, and what the loss mask covers."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             rows = []
             for text, starts, ends in zip(*(batch.column(c).to_pylist() for c in ("formatted", "loss_starts", "loss_ends"))):
                 turns = parsed(text)

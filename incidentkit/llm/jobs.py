@@ -10,8 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from incidentkit.llm import chat, contamination, licences, mixing, near_duplicates, quality, secrets, token_files
+from incidentkit.llm import (
+    chat, contamination, langid, licences, mixing, near_duplicates, pitman_yor, quality, secrets, token_files,
+)
 from incidentkit.llm.common import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -70,3 +73,19 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.contamination(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = langid.predictions(docs, langid.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of nine documents in ten."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scores = pitman_yor.score_texts(docs.select("doc_id", "text", (~held_out).alias("train")))
+    return scores.select("doc_id", (~F.col("train")).alias("held_out"), *scores.columns[2:])

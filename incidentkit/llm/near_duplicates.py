@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentkit.llm.common import staged
+from incidentkit.llm.common import blocks, staged
 from incidentkit.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -107,7 +107,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_id, bands) per row; set_id and bands are NULL without shingles."""
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             sizes, ids, bands = [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text)
@@ -130,7 +130,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(set_id, shingles) of the classes in ``wanted`` (set_id, doc_id of one member)."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             sets = [shingle_set(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_class_of(s) for s in sets], pa.int64()),

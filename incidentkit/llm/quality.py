@@ -1,9 +1,10 @@
 """Document quality from rules that vote, weighed by expectation-maximisation.
 
 Each rule looks at one property of a text and votes good (1) or poor (-1), or
-abstains (0).  No rule decides alone: expectation-maximisation estimates from the
-votes themselves how often each rule is right and how many documents are good,
-and a document's quality is the probability of being good given its votes.
+abstains (0).  Expectation-maximisation estimates from the votes themselves how
+often each rule votes which way on good and on poor documents, and how many
+documents are good.  A document's quality is the probability of being good given
+its votes, so one vote that good documents hardly ever get can outweigh the rest.
 
 Documents vote in one pass over the texts.  What is estimated from are the counts
 of the vote patterns, at most 3 to the power of the number of rules however many
@@ -26,9 +27,9 @@ from incidentkit.llm.common import bound, staged, words_of
 REPEAT_WINDOW = 8
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 #: Estimates stop changing by more than this, or the rounds end.
-TOLERANCE, ROUNDS = 1e-4, 60
-#: A rule is taken to be better than chance; this keeps good and poor from trading places.
-ACCURACY_RANGE = (0.55, 0.995)
+TOLERANCE, ROUNDS = 0.02, 40
+#: First guess of the quality of documents with and without a poor vote.
+FIRST_GUESS = (0.1, 0.95)
 
 
 def _covered(positions: Column) -> Column:
@@ -69,6 +70,7 @@ def measured(docs: DataFrame) -> DataFrame:
             .otherwise(0).cast("long").alias("n_symbols"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             _repeat_words(words).cast("long").alias("n_repeat_words"),
+            F.length(F.regexp_replace(joined, r"\p{L}+", "")).alias("n_not_letters"),
             F.size(lines).alias("n_lines"),
             F.size(F.filter(lines, lambda s: s.rlike(r"[.!?:;\"')]\s*$"))).alias("n_closed_lines"),
             F.size(F.filter(words, lambda w: (F.length(w) > 1) & (F.upper(w) == w) & (F.lower(w) != w))).alias("n_capital_words"),
@@ -92,10 +94,12 @@ def rules() -> dict[str, Column]:
     length, symbols = F.col("word_chars") / n, F.col("n_symbols") / n
     repeats, copies = F.col("n_repeat_words") / n, F.col("n_dup_lines") / lines
     closed, capitals = F.col("n_closed_lines") / lines, F.col("n_capital_words") / n
+    signs = F.col("n_not_letters") / F.nullif(F.col("word_chars"), F.lit(0))
     variety = F.when(F.col("n_words").between(20, 2000), F.col("n_different_words") / n)
     return {
         "word_length": _vote(length, (length < 2.5) | (length > 12), length.between(3, 10)),
         "symbols": _vote(symbols, symbols > 0.2, symbols < 0.05),
+        "signs": _vote(signs, signs > 0.1, signs < 0.06),
         "repeats": _vote(repeats, repeats > 0.2, repeats < 0.02),
         "line_copies": _vote(copies, copies > 0.3, copies < 0.1),
         "closed_lines": _vote(closed, closed < 0.3, closed > 0.7),
@@ -104,49 +108,57 @@ def rules() -> dict[str, Column]:
     }
 
 
-def _log_odds(accuracy: dict[str, float], good: float) -> Column:
-    """Log odds of being good, given the votes."""
-    total = F.lit(math.log(good / (1 - good)))
-    for name, a in accuracy.items():
-        total = total + F.col(name) * math.log(a / (1 - a))
-    return total
+def _log_odds(votes: Column, weights: list[float]) -> Column:
+    """Log odds of being good: ``weights`` has the odds before any vote, then -1, 0 and 1 of each rule.
 
+    One array holds them all, so that every round runs the same compiled code.
+    """
+    table = F.array(*map(F.lit, weights))
+    each = F.transform(votes, lambda v, rule: F.get(table, 3 * rule + v + 2))
+    return F.aggregate(each, F.get(table, F.lit(0)), lambda total, w: total + w)
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
-def estimated(votes: DataFrame) -> tuple[dict[str, float], float]:
-    """Each rule's accuracy and the share of good documents, from votes alone.
 
-    ``votes`` has one column per rule.  Without rows the starting values stay.
+def estimated(votes: DataFrame, rules: int) -> list[float]:
+    """What each vote of each rule adds to the log odds of being good; see ``_log_odds``.
+
+    ``votes`` has an array of that name with one vote per rule.  The patterns are few,
+    so one task adds them up.
     """
-    names = votes.columns
-    patterns = staged(votes.groupBy(*names).agg(F.count(F.lit(1)).alias("n")))
-    accuracy, good = dict.fromkeys(names, 0.8), 0.8
-    low, high = ACCURACY_RANGE
+    patterns = staged(votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n"))).coalesce(1)
+    p = F.when(F.array_contains("votes", -1), FIRST_GUESS[0]).otherwise(FIRST_GUESS[1])
+    weights = [0.0] * (3 * rules + 1)
     for _ in range(ROUNDS):
-        p = 1 / (1 + F.exp(-_log_odds(accuracy, good)))
-        weighed = patterns.withColumn("p", p)
-        right = [
-            (F.sum(F.when(F.col(c) == 1, F.col("p")).when(F.col(c) == -1, 1 - F.col("p")) * F.col("n"))
-             / F.sum(F.when(F.col(c) != 0, F.col("n")))).alias(c)
-            for c in names
-        ]
-        row = weighed.agg((F.sum(F.col("p") * F.col("n")) / F.sum("n")).alias("_good"), *right).first()
-        if row["_good"] is None:
-            break
-        new = {c: min(high, max(low, row[c] if row[c] is not None else accuracy[c])) for c in names}
-        change = max(abs(new[c] - accuracy[c]) for c in names)
-        accuracy, good = new, min(high, max(1 - high, row["_good"]))
+        cells = (
+            patterns.select("n", p.alias("p"), F.posexplode("votes").alias("rule", "vote"))
+            .groupBy("rule", "vote").agg(F.sum(F.col("n") * F.col("p")), F.sum(F.col("n") * (1 - F.col("p"))))
+            .collect()
+        )
+        good, poor = (sum(c[side] for c in cells if c["rule"] == 0) for side in (2, 3))
+        counts = {3 * rule + vote + 2: (g, b) for rule, vote, g, b in cells}
+        new = [math.log((good + 1) / (poor + 1))]
+        for at in range(1, 3 * rules + 1):
+            g, b = counts.get(at, (0.0, 0.0))
+            new.append(math.log((g + 1) / (good + 3) * (poor + 3) / (b + 1)))
+        change = max(abs(x - y) for x, y in zip(new, weights))
+        weights = new
+        p = _probability(_log_odds(F.col("votes"), weights))
         if change < TOLERANCE:
             break
-    return accuracy, good
+    return weights
 
 
 def quality_scores(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """Per document: the measured numbers, ``base_failed``, ``quality`` and ``kept``."""
     votes = rules()
     numbers = staged(measured(docs).withColumns(votes))
-    accuracy, good = estimated(numbers.select(*votes))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    scored = numbers.withColumn("base_failed", failed).withColumn("quality", 1 / (1 + F.exp(-_log_odds(accuracy, good))))
+    all_votes = F.array(*votes)
+    weights = estimated(numbers.where(~failed).select(all_votes.alias("votes")), len(votes))
+    scored = numbers.withColumn("base_failed", failed).withColumn("quality", _probability(_log_odds(all_votes, weights)))
     return scored.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("quality") >= least)).alias("kept"), "quality", *votes,

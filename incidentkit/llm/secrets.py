@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incidentkit.llm.common import blocks
+
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I
 )
@@ -98,7 +100,7 @@ def secret_scan(docs: DataFrame) -> DataFrame:
     """Per document: counts by fixed pattern, a digest of those spans, and all spans."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             rows = []
             for text in batch.column("text").to_pylist():
                 base = pattern_spans(text or "")

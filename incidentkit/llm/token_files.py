@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from incidentkit.llm.common import blocks
 from incidentkit.session import checkpoint_root
 
 ORC_OPTIONS = {
@@ -103,7 +104,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seq = _encoder(tokenizer_path), 0
-        for batch in batches:
+        for batch in blocks(batches):
             packed = [encoder.encode(t or b"") + end for t in batch.column("text").to_pylist()]
             sizes = np.array([len(p) // 4 for p in packed], np.int32)
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
@@ -136,7 +137,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Per stored document: doc_id, start (ids of all documents before it), n_tokens, ids_crc32."""
 
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             ids = batch.column("ids")
             flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
             ends = np.cumsum(np.diff(ids.offsets.to_numpy())) * 4
