@@ -8,11 +8,12 @@
    minimum over short slices of one array.
 3. Bands of coordinates put classes into buckets.  At the default 40 bands of 5,
    a pair at the threshold of 0.75 meets in at least one with probability 0.99998.
-4. Buckets are searched by pivots: each round compares every member with a few
-   pivots, those that share most buckets with others first, links what passes on
+4. Buckets are searched by pivots.  At first each class is compared with one pivot,
+   the class in any of its buckets that shares most buckets with others, which joins
+   most groups of copies at once.  Then each round compares the members of a bucket
+   that aren't linked yet with a few links what passes on
    the full sets, and drops the pivots and the buckets that are one component by
-   then.  A group of copies around one original is done after one round, without
-   all its pairs, and no bucket is ever gathered in one task.  The rounds go on
+   then.  No bucket is ever gathered in one task or compared pair by pair.  The rounds go on
    until no two unlinked members of a bucket are left uncompared.
 
 NULL, empty and blank texts have no shingles and are linked with nothing; texts
@@ -37,7 +38,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 40, 5
 UNIVERSE_BITS = 20
 #: Pivots of a bucket in each round; the last number holds for all later rounds.
-PIVOTS = (1, 4, 16)
+PIVOTS = (1, 1, 4, 16)
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -176,25 +177,25 @@ def similar_classes(docs: DataFrame, classes: DataFrame, percent: int = 75) -> D
         pivots = staged(
             buckets.groupBy("key", slot.alias("slot"))
             .agg(F.max(F.struct("company", "set_id", "n_shingles", "component")).alias("p"))
-            .select("key", "p.*")
+            .select("key", "p")
         )
         least, most = F.least("d.n_shingles", "p.n_shingles"), F.greatest("d.n_shingles", "p.n_shingles")
-        pairs = (
-            buckets.alias("d").join(pivots.alias("p"), "key")
-            .where((F.col("d.component") != F.col("p.component")) & (100 * least >= percent * most))
-            .select(F.least("d.set_id", "p.set_id").alias("a"), F.greatest("d.set_id", "p.set_id").alias("b"))
-            .distinct()
+        met = buckets.alias("d").join(pivots, "key").where(
+            (F.col("d.component") != F.col("p.component")) & (100 * least >= percent * most)
         )
+        if turn == 0:
+            met = met.groupBy("set_id").agg(F.max("p").alias("p"))
+        pairs = met.select(F.least("set_id", "p.set_id").alias("a"), F.greatest("set_id", "p.set_id").alias("b")).distinct()
         found = staged(_verified(pairs, sets, percent))
         if not found.isEmpty():
             links = links.unionByName(found)
-            components = connected_components(links)
-        rest = (
-            buckets.drop("component").join(pivots.select("key", "set_id"), ["key", "set_id"], "left_anti")
-            .join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+            components = staged(connected_components(links))
+        if turn > 0:  # by now each pivot has met its whole bucket
+            buckets = buckets.join(pivots.select("key", F.col("p.set_id").alias("set_id")), ["key", "set_id"], "left_anti")
+        rest = staged(
+            buckets.drop("component").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("component", F.coalesce("component", "set_id"))
         )
-        rest = staged(rest)
         several = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
         buckets = staged(rest.join(several.select("key"), "key", "left_semi"))
         turn += 1
