@@ -4,8 +4,9 @@ A window is ten consecutive words of a benchmark item (a shorter item is one
 window).  The index stores where words occur: (document, word, position).
 
 1. Count how often each benchmark word occurs in the corpus.
-2. Index the positions of the rarest word of each window.  Each position minus the
-   word's offset in its item is where that item would begin in the document.
+2. Index the positions of the two rarest words of each window.  Each position minus
+   the word's offset in its item is where that item would begin in the document; only
+   beginnings on which both lists agree are followed.
 3. For documents with such a candidate, index the remaining words and intersect
    the lists at the adjusted offsets.  Runs of matching words that fill a window
    are exact phrases; windows with at least ``near`` of ten words in place are
@@ -55,7 +56,10 @@ def _item_words(benchmark: DataFrame) -> DataFrame:
 
 
 def _rarest(items: DataFrame, counts: DataFrame) -> DataFrame:
-    """(item, offset, word) of the rarest word of each window that can occur at all."""
+    """(item, offset, word, agree) of the two rarest words of each window that can occur at all.
+
+    ``agree``: how many of them have to agree on where the item begins.
+    """
     size = F.least(F.lit(WINDOW), F.col("length"))
     first = F.greatest(F.lit(0), F.col("offset") - WINDOW + 1)
     last = F.least(F.col("offset"), F.col("length") - size)
@@ -64,9 +68,11 @@ def _rarest(items: DataFrame, counts: DataFrame) -> DataFrame:
         .withColumn("size", size)
         .withColumn("start", F.explode(F.sequence(first, last)))
         .groupBy("item", "start", "size")
-        .agg(F.count(F.lit(1)).alias("present"), F.min(F.struct("n", "offset", "word")).alias("rarest"))
+        .agg(F.count(F.lit(1)).alias("present"), F.sort_array(F.collect_list(F.struct("n", "offset", "word"))).alias("words"))
+        .where("present = size")
+        .select("item", F.least("size", F.lit(2)).alias("agree"), F.explode(F.slice("words", 1, 2)).alias("w"))
     )
-    return staged(windows.where("present = size").select("item", "rarest.offset", "rarest.word").distinct())
+    return staged(windows.select("item", "agree", "w.offset", "w.word").distinct())
 
 
 def phrase_matches(docs: DataFrame, benchmark: DataFrame, near: int = NEAR) -> DataFrame:
@@ -80,7 +86,11 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, near: int = NEAR) -> D
     anchors = _rarest(items, counts)
     rare = staged(_postings(docs).join(anchors.select("word").distinct(), "word"))
     begins = staged(
-        rare.join(anchors, "word").select("doc", "item", (F.col("pos") - F.col("offset")).alias("begin"), "offset").distinct()
+        rare.join(anchors, "word")
+        .groupBy("doc", "item", (F.col("pos") - F.col("offset")).alias("begin"))
+        .agg(F.collect_set("offset").alias("offsets"), F.min("agree").alias("agree"))
+        .where(F.size("offsets") >= F.col("agree"))
+        .select("doc", "item", "begin", F.explode("offsets").alias("offset"))
     )
     # The words to expect around each anchor, by document and position.
     around = F.explode(F.sequence(F.col("offset") - WINDOW + 1, F.col("offset") + WINDOW - 1))
