@@ -13,8 +13,12 @@
    most groups of copies at once.  Then each round compares the members of a bucket
    that aren't linked yet with a few links what passes on
    the full sets, and drops the pivots and the buckets that are one component by
-   then.  No bucket is ever gathered in one task or compared pair by pair.  The rounds go on
-   until no two unlinked members of a bucket are left uncompared.
+   then.  No bucket is ever gathered in one task or compared pair by pair.
+5. What is left after these rounds are mostly texts that share a common passage
+   but aren't similar.  They are compared by their rarest shingles: of two similar
+   sets, the smaller one's first seventh and the larger one's first quarter, in order
+   of rarity, have a shingle in common.  So no link is lost, and a common passage
+   alone no longer brings texts together.
 
 NULL, empty and blank texts have no shingles and are linked with nothing; texts
 of fewer than five words have one shingle, the whole text.
@@ -37,8 +41,8 @@ from incidentkit.operators.components import connected_components
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 40, 5
 UNIVERSE_BITS = 20
-#: Pivots of a bucket in each round; the last number holds for all later rounds.
-PIVOTS = (1, 1, 4, 16)
+#: Pivots of a bucket in each round.
+PIVOTS = (1, 4)
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -158,6 +162,38 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
+def _pairs_by_rare_shingles(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from different components that may be similar, by their rarest shingles."""
+    left = buckets.select("set_id", "n_shingles", "component").dropDuplicates(["set_id"])
+    listed = staged(sets.join(left.select("set_id"), "set_id", "left_semi").select("set_id", F.explode("shingles").alias("key")))
+    spread = listed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = listed.join(spread, "key").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("s"))
+    # Shingles that no other class has are the rarest; they take the first places.
+    alone = F.col("n_shingles") - F.size("s")
+    rows = staged(
+        left.join(shared, "set_id").select(*left.columns, alone.alias("alone"), F.posexplode("s").alias("at", "x"))
+        .select(*left.columns, F.col("x.key").alias("key"), (F.col("alone") + F.col("at")).alias("place"))
+        .where(F.col("place") <= F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100))
+    )
+    n = F.col("x.n_shingles")
+    smaller = (n < F.col("y.n_shingles")) | ((n == F.col("y.n_shingles")) & (F.col("x.set_id") < F.col("y.set_id")))
+    first = rows.where(F.col("place") <= F.col("n_shingles") - F.ceil(F.col("n_shingles") * 2 * percent / (100 + percent)))
+    # Nothing before the first shingle in common is shared, which bounds what can still be.
+    most = F.least(n - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
+    return first.alias("x").join(
+        rows.alias("y"),
+        (F.col("x.key") == F.col("y.key")) & smaller & (100 * n >= percent * F.col("y.n_shingles"))
+        & ((100 + percent) * most >= percent * (n + F.col("y.n_shingles")))
+        & (F.col("x.component") != F.col("y.component")),
+    ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+
+
+def _undecided(buckets: DataFrame) -> DataFrame:
+    """The buckets that still hold more than one component."""
+    several = buckets.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    return staged(buckets.join(several.select("key"), "key", "left_semi"))
+
+
 def similar_classes(docs: DataFrame, classes: DataFrame, percent: int = 75) -> DataFrame:
     """(node, component) over set_ids of ``classes`` (set_id, doc_id, n_shingles, bands)."""
     spark = docs.sparkSession
@@ -171,9 +207,8 @@ def similar_classes(docs: DataFrame, classes: DataFrame, percent: int = 75) -> D
     )
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
-    turn = 0
-    while not buckets.isEmpty():
-        slot = F.pmod(F.hash("set_id", F.lit(turn)), F.lit(PIVOTS[min(turn, len(PIVOTS) - 1)]))
+    for turn, width in enumerate(PIVOTS):
+        slot = F.pmod(F.hash("set_id", F.lit(turn)), F.lit(width))
         pivots = staged(
             buckets.groupBy("key", slot.alias("slot"))
             .agg(F.max(F.struct("company", "set_id", "n_shingles", "component")).alias("p"))
@@ -196,9 +231,11 @@ def similar_classes(docs: DataFrame, classes: DataFrame, percent: int = 75) -> D
             buckets.drop("component").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("component", F.coalesce("component", "set_id"))
         )
-        several = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-        buckets = staged(rest.join(several.select("key"), "key", "left_semi"))
-        turn += 1
+        buckets = _undecided(rest)
+    if not buckets.isEmpty():
+        found = staged(_verified(_pairs_by_rare_shingles(buckets, sets, percent), sets, percent))
+        if not found.isEmpty():
+            components = connected_components(links.unionByName(found))
     return components
 
 
