@@ -23,7 +23,7 @@ from incidentkit.plans import (
     seasonal,
 )
 from incidentkit.plans.incidents import dedup_incidents as _dedup
-from incidentkit.session import ensure_checkpoint_dir
+from incidentkit.session import ensure_checkpoint_dir, source_tag
 from incidentkit.sources import catalog
 from incidentkit.sources.files import (
     read_incidents_raw,
@@ -435,9 +435,13 @@ def load_victim_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_reports(
-    spark: SparkSession, data_dir: str, table: str = "current_incidents"
+    spark: SparkSession, data_dir: str, table: str | None = None
 ) -> DataFrame:
-    """Merge the reports of ``data_dir`` into the current-incident table."""
+    """Merge the reports of ``data_dir`` into a current-incident table.
+
+    Without a name, each folder of reports has a table of its own.
+    """
+    table = table or f"current_incidents_{source_tag(data_dir)}"
     return maintenance.merge_latest(spark, read_incidents_raw(spark, data_dir), table)
 
 
@@ -445,13 +449,15 @@ def zero_fill_year_by_year(
     spark: SparkSession,
     data_dir: str,
     years=DEFAULT_YEARS,
-    table: str = "state_year_panel_by_year",
+    table: str | None = None,
 ) -> DataFrame:
-    """Store the summary, then append each listed year's zero rows in turn."""
+    """Store the summary, then append each listed year's zero rows in turn.
+
+    A run that was stopped goes on after its last finished year.  Without a name,
+    each folder of reports has a table of its own.
+    """
     ensure_checkpoint_dir(spark)
-    if catalog.table_exists(spark, table):
-        spark.sql(f"DROP TABLE `{table}`")
-        spark.sql(f"DROP TABLE IF EXISTS `{table}_filled_years`")
+    table = table or f"state_year_panel_by_year_{source_tag(data_dir)}"
     return maintenance.fill_years_one_by_one(
         spark,
         state_year_summary(spark, data_dir),

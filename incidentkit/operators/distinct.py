@@ -15,11 +15,3 @@ def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     rows sends at most one row per task across the network.
     """
     return df.select(*columns).dropDuplicates()
-
-
-def distinct_keep_all(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per distinct ``key``, keeping every column of one of its rows.
-
-    Which of several rows sharing a key survives is not fixed.
-    """
-    return df.dropDuplicates(list(key))

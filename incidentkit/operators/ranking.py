@@ -1,4 +1,4 @@
-"""Ranking within groups and bounded broadcasts."""
+"""Ranking within groups."""
 
 from __future__ import annotations
 
@@ -19,14 +19,3 @@ def top_k_per_group(
     w = Window.partitionBy(*group_cols).orderBy(*order)
     ranked = df.withColumn(rank_col, F.row_number().over(w))
     return ranked.where(F.col(rank_col) <= k)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows.
-
-    The check runs a count on ``df`` (meant for dimension tables); above the
-    bound the DataFrame is returned unchanged and the planner chooses a
-    shuffled join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

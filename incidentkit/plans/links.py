@@ -1,17 +1,9 @@
 """Linking incident ids that probably describe the same event.
 
 Two ids are linked when incidents of both share the calendar date, state, city
-and address (all non-NULL).  Groups are the connected components of these
-links, found by minimum-label propagation with pointer jumping:
-
-* ids and location keys form a bipartite graph; each location key connects its
-  ids to a star around their smallest label, so no pairs within a location are
-  ever emitted;
-* every round sets each id's label to the smallest label among its locations,
-  then jumps each label to that label's own label, which halves the remaining
-  chain lengths, so long chains converge in a logarithmic number of rounds;
-* each round's labels are checkpointed to the shared checkpoint folder, which
-  cuts the lineage and lets a lost executor recompute only the last round.
+and address (all non-NULL).  Each place and date links its ids to the smallest of
+them, so no pairs are emitted; groups are the connected components of these links,
+however long their chains.
 """
 
 from __future__ import annotations
@@ -20,64 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentkit.functions.calendar import incident_date
-from incidentkit.session import ensure_checkpoint_dir
-
-
-def _memberships(incidents: DataFrame) -> DataFrame:
-    located = incidents.where(
-        F.col("incident_ts").isNotNull()
-        & F.col("state").isNotNull()
-        & F.col("city").isNotNull()
-        & F.col("address").isNotNull()
-    )
-    return located.select(
-        F.struct(
-            incident_date().alias("d"), F.col("state"), F.col("city"), F.col("address")
-        ).alias("loc"),
-        "incident_id",
-    ).dropDuplicates()
+from incidentkit.operators.components import connected_components
 
 
-def incident_link_groups(incidents: DataFrame, max_rounds: int = 64) -> DataFrame:
+def incident_link_groups(incidents: DataFrame) -> DataFrame:
     """Per distinct incident_id: group_id (smallest id of its group) and group_size."""
-    spark = incidents.sparkSession
-    ensure_checkpoint_dir(spark)
-    members = _memberships(incidents).checkpoint()
-    nodes = incidents.select("incident_id").distinct()
-    labels = nodes.select("incident_id", F.col("incident_id").alias("label")).checkpoint()
-
-    for _ in range(max_rounds):
-        # smallest label per location, pushed back to every member id
-        member_labels = members.join(labels, on="incident_id")
-        loc_min = member_labels.groupBy("loc").agg(F.min("label").alias("loc_label"))
-        offered = (
-            members.join(loc_min, on="loc")
-            .groupBy("incident_id")
-            .agg(F.min("loc_label").alias("offered"))
-        )
-        step = labels.join(offered, on="incident_id", how="left").select(
-            "incident_id",
-            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-        )
-        # pointer jumping: follow each label to the label of that id
-        hop = step.select(F.col("incident_id").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(hop, on="label", how="left").select(
-            "incident_id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), on="incident_id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"link groups did not converge in {max_rounds} rounds")
-
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    out = labels.join(sizes, on="label").select(
-        "incident_id", F.col("label").alias("group_id"), "group_size"
+    place = [incident_date().alias("day"), "state", "city", "address"]
+    located = incidents.select("incident_id", *place).dropna().distinct()
+    keys = ["day", "state", "city", "address"]
+    first = located.groupBy(*keys).agg(F.min("incident_id").alias("first"), F.count(F.lit(1)).alias("ids"))
+    links = located.join(first.where("ids > 1"), keys).select(F.col("incident_id").alias("a"), F.col("first").alias("b"))
+    components = connected_components(links)
+    ids = incidents.select("incident_id").distinct()
+    grouped = ids.join(components, ids["incident_id"] == components["node"], "left").select(
+        "incident_id", F.coalesce("component", "incident_id").alias("group_id")
+    )
+    sizes = components.groupBy(F.col("component").alias("group_id")).agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id", "left").select(
+        "incident_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
-    return out.orderBy("incident_id")

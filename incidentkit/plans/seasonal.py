@@ -80,13 +80,13 @@ def state_month_counts(
     )
     spans = (
         monthly.groupBy("state_name")
-        .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+        .agg(F.min("month").alias("first_month"))
         .withColumn("__one", F.lit(1))
         .join(F.broadcast(bounds), on="__one")
         .select(
             "state_name",
             F.greatest("first_month", "first_ok").alias("span_start"),
-            F.least("last_month", "last_ok").alias("span_end"),
+            F.col("last_ok").alias("span_end"),
         )
     )
     grid = spans.where(F.col("span_start") <= F.col("span_end")).select(

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from incidentkit.session import new_version_id, warehouse_root
 
@@ -37,6 +38,11 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns that a stored table's folders are split by."""
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
 def versions_root(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/_versions/{name.replace('.', '/')}"
 
@@ -65,9 +71,16 @@ def register_table(
 
     Partitioned tables discover their partitions from the folder, so moving the
     location moves all partitions at once.  An empty result still gets its
-    folder, so the table reads as empty rather than missing.
+    folder, so the table reads as empty rather than missing.  A table with other
+    columns, types or partitions is dropped and created anew; its files stay.
     """
     ensure_folder(spark, location)
+    wanted = StructType.fromDDL(columns_ddl)
+    if table_exists(spark, name) and (
+        [(f.name, f.dataType) for f in spark.table(name).schema] != [(f.name, f.dataType) for f in wanted]
+        or partition_columns(spark, name) != list(partition_by)
+    ):
+        spark.sql(f"DROP TABLE {_quote(name)}")
     if table_exists(spark, name):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {_quote(name)}")

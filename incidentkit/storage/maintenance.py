@@ -22,10 +22,7 @@ def compact_table(spark: SparkSession, table: str, key: Sequence[str] = INCIDENT
     """
     current = spark.table(table)
     compacted = current.dropDuplicates(list(key))
-    location = catalog.write_version(spark, compacted, table)
-    spark.sql(f"ALTER TABLE `{table}` SET LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE `{table}`")
-    return spark.table(table)
+    return catalog.replace_table(spark, compacted, table, catalog.partition_columns(spark, table))
 
 
 def latest_per_key(
@@ -80,13 +77,17 @@ def fill_years_one_by_one(
     Finished years are recorded in ``<table>_filled_years``; a restart skips
     them.  Each pass first removes from its zero rows any (state, year) cell
     the table already holds, so redoing a year that was appended just before a
-    stop adds nothing twice.
+    stop adds nothing twice.  A call after a finished run starts over.
     """
     progress = f"{table}_filled_years"
-    if not catalog.table_exists(spark, table) or not catalog.table_exists(spark, progress):
+    years = sorted({int(y) for y in years})
+    finished = catalog.table_exists(spark, progress) and (
+        spark.table(progress).where(F.col("year").isin(years)).distinct().count() == len(years)
+    )
+    if finished or not catalog.table_exists(spark, table) or not catalog.table_exists(spark, progress):
         catalog.replace_table(spark, summary.select(*PANEL_COLUMNS), table)
         catalog.replace_table(spark, spark.createDataFrame([], "year INT"), progress)
-    for year in sorted(set(int(y) for y in years)):
+    for year in years:
         done = spark.table(progress).where(F.col("year") == year).limit(1).count() > 0
         if done:
             continue

@@ -58,12 +58,12 @@ def report_stream(
 class StreamPaths:
     """Checkpoint and output folders of one job over one source."""
 
-    def __init__(self, spark: SparkSession, name: str, source_dir: str, pattern: str):
-        tag = source_tag(source_dir, pattern, warehouse_root(spark))
+    def __init__(self, spark: SparkSession, name: str, source_dir: str, pattern: str, *settings: object):
+        # Other settings give other results, so they have their own progress.
+        tag = source_tag(source_dir, pattern, warehouse_root(spark), *map(str, settings))
         self.name = name
         self.checkpoint = f"{checkpoint_root(spark)}/incidentkit-streams/{name}/{tag}"
         self.output = f"{warehouse_root(spark)}/_streams/{name}/{tag}"
-        self.table = name
 
     def checkpoint_for(self, part: str) -> str:
         return f"{self.checkpoint}/{part}"
@@ -272,7 +272,7 @@ def stream_daily_incident_counts(
     at or after the day's deadline, which arrival order guarantees cannot
     change it any more.
     """
-    paths = StreamPaths(spark, "stream_daily_incident_counts", source_dir, pattern)
+    paths = StreamPaths(spark, "stream_daily_incident_counts", source_dir, pattern, late_after_days)
     versions = BatchVersions(spark, f"{paths.output}/results")
     stream = report_stream(spark, source_dir, pattern)
     deadline = F.to_timestamp(incident_date()) + F.make_interval(
@@ -332,7 +332,7 @@ def stream_state_year_panel(
     each micro-batch rewrites the small panel (sums plus zero rows) atomically.
     """
     years = list(years)
-    paths = StreamPaths(spark, "stream_state_year_panel", source_dir, pattern)
+    paths = StreamPaths(spark, "stream_state_year_panel", source_dir, pattern, *sorted(years))
     versions = BatchVersions(spark, f"{paths.output}/results")
     stats = victim_stats(read_victim_tables(spark, source_dir))
     states = read_states(spark, source_dir)
@@ -379,7 +379,7 @@ def stream_city_sessions(
     once: bool = True,
 ) -> DataFrame:
     """Bursts of each city's incidents, re-derived as late reports merge them."""
-    paths = StreamPaths(spark, "stream_city_sessions", source_dir, pattern)
+    paths = StreamPaths(spark, "stream_city_sessions", source_dir, pattern, gap_days)
     versions = BatchVersions(spark, f"{paths.output}/results")
     city_days = _stream_daily(report_stream(spark, source_dir, pattern), ["state", "city"])
     table = "stream_city_sessions"
@@ -402,7 +402,7 @@ def stream_rolling_30_day_counts(
     once: bool = True,
 ) -> DataFrame:
     """Per state and incident day, incidents in the trailing ``days`` days."""
-    paths = StreamPaths(spark, "stream_rolling_30_day_counts", source_dir, pattern)
+    paths = StreamPaths(spark, "stream_rolling_30_day_counts", source_dir, pattern, days)
     versions = BatchVersions(spark, f"{paths.output}/results")
     state_days = _stream_daily(report_stream(spark, source_dir, pattern), ["state"])
     table = "stream_rolling_30_day_counts"

@@ -149,3 +149,12 @@ def test_null_profile_counts(spark):
     assert got["address"] == (10, 2) and got["n_killed"] == (10, 1) and got["state"] == (10, 0)
     empty = quality.column_null_profile(raw.limit(0)).collect()
     assert all(r.null_fraction is None and r.n_rows == 0 for r in empty)
+
+
+def test_components_of_a_chain_that_starts_at_its_smallest_id(spark):
+    from incidentkit.operators.components import connected_components
+
+    chain = [1, *range(500, 1, -1)]
+    links = spark.createDataFrame([*zip(chain, chain[1:]), (900, 901), (950, 950)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert got == {i: 1 for i in chain} | {900: 900, 901: 900}

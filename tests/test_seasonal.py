@@ -67,7 +67,7 @@ def test_series_recount_with_zero_months(spark):
     expected = {}
     for state in {s for s, _ in counts}:
         months = [m for s, m in counts if s == state]
-        start, stop = max(min(months), lo), min(max(months), hi)
+        start, stop = max(min(months), lo), hi  # quiet last months count as 0
         month = start
         while month <= stop:
             expected[(state, month)] = counts.get((state, month), 0)

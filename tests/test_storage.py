@@ -158,3 +158,25 @@ def test_refresh_redefines_the_published_view(spark):
     view = spark.table("state_year_panel_view")
     assert view.count() == 14
     assert view.where("state = 'Elm' AND year = 2021").count() == 1
+
+
+def test_replacing_by_other_columns_returns_them(spark):
+    catalog.replace_table(spark, spark.createDataFrame([(1,)], "a INT"), "reshaped")
+    catalog.replace_table(spark, spark.createDataFrame([("x", 2)], "b STRING, c INT"), "reshaped")
+    assert [tuple(r) for r in spark.table("reshaped").collect()] == [("x", 2)]
+    assert spark.table("reshaped").columns == ["b", "c"]
+
+
+def test_compacting_a_partitioned_table_keeps_its_partitions(spark):
+    rows = spark.createDataFrame([(1, 2020), (1, 2020), (2, 2021)], "id INT, year INT")
+    catalog.replace_table(spark, rows, "by_year", ["year"])
+    compacted = maintenance.compact_table(spark, "by_year", ["id", "year"])
+    assert sorted(map(tuple, compacted.collect())) == [(1, 2020), (2, 2021)]
+    assert catalog.partition_columns(spark, "by_year") == ["year"]
+
+
+def test_each_folder_of_reports_has_its_own_current_table(spark):
+    jobs.upsert_latest_reports(spark, sf_dir("sf0.001"))
+    merged = jobs.upsert_latest_reports(spark, sf_dir("odd"))
+    ids = {r.incident_id for r in spark.read.parquet(sf_dir("odd") + "/incidents_raw.parquet").collect()}
+    assert sorted(r.incident_id or -1 for r in merged.collect()) == sorted(i or -1 for i in ids)
