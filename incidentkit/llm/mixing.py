@@ -84,7 +84,7 @@ def mixing_plan(sizes: DataFrame, max_epochs: int = 3) -> DataFrame:
     """
     per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = water_fill(cycled_weights(per_source), max_epochs)
-    whole = F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(max_epochs))
+    whole = F.least(F.floor(F.try_divide("target", "source_size")), F.lit(max_epochs))
     targets = staged(
         targets.withColumn("whole", F.coalesce(whole, F.lit(0)).cast("int")).withColumn(
             "extra",
