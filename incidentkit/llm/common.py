@@ -42,7 +42,11 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def blocks(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The batches cut into blocks of at most ``rows`` rows, to bound a task's memory."""
+    """The batches cut into blocks of at most ``rows`` rows, to bound a task's memory.
+
+    Python workers outlive their tasks, so what Arrow holds in reserve is given back at the end.
+    """
     for batch in batches:
         for first in range(0, batch.num_rows, rows):
             yield batch.slice(first, rows)
+    pa.default_memory_pool().release_unused()

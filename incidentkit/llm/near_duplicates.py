@@ -32,7 +32,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentkit.llm.common import blocks, staged
@@ -108,8 +108,15 @@ def _class_of(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id, bands) per row; set_id and bands are NULL without shingles."""
+    """(doc_id, row, n_shingles, set_id, bands) per row; set_id and bands are NULL without shingles.
+
+    ``row`` stands for the id and the text.
+    """
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -120,14 +127,14 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                 ids.append(_class_of(shingles) if len(shingles) else None)
                 bands.append(band_keys(signature(shingles)) if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                [batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                  pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "bands"],
+                ["doc_id", "row", "n_shingles", "set_id", "bands"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        fingerprint, f"doc_id {kind}, n_shingles long, set_id long, bands array<long>"
+    return docs.select("doc_id", _row_key().alias("row"), F.col("text").cast("binary").alias("text")).mapInArrow(
+        fingerprint, f"doc_id {kind}, row long, n_shingles long, set_id long, bands array<long>"
     )
 
 
@@ -239,35 +246,51 @@ def similar_classes(docs: DataFrame, classes: DataFrame, percent: int = 75) -> D
     return components
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """Per row: doc_id, n_shingles, component_id (smallest doc_id linked with it), kept.
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, row, n_shingles, group, component_id) per row.
 
-    Links join texts whose sets have at least ``percent`` % of their union in common.
-    A row without doc_id is kept only if nothing with an id is linked with it.
+    ``group`` is the same for all rows that are linked, whether or not they have ids.
     """
     rows = staged(fingerprints(docs))
     classes = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
     members = staged(
-        rows.alias("r").join(classes, "set_id", "left")
-        .select("doc_id", "set_id", "n_shingles", "first_id", F.when(F.col("doc_id").eqNullSafe(F.col("first_id")), F.col("bands")).alias("bands"))
+        rows.join(classes, "set_id", "left")
+        .select("doc_id", "row", "set_id", "n_shingles", "first_id", F.when(is_first, F.col("bands")).alias("bands"))
     )
     firsts = members.where("bands IS NOT NULL").dropDuplicates(["set_id"])
     components = similar_classes(docs, firsts.select("set_id", "doc_id", "n_shingles", "bands"), percent)
-    groups = (
-        components.withColumnRenamed("node", "set_id").join(firsts.select("set_id", "first_id"), "set_id")
-    )
+    groups = components.withColumnRenamed("node", "set_id").join(firsts.select("set_id", "first_id"), "set_id")
     smallest = groups.groupBy("component").agg(F.min("first_id").alias("linked_id"))
-    linked = staged(groups.join(smallest, "component").select("set_id", "linked_id"))
-    found = members.join(linked, "set_id", "left")
-    component = F.coalesce("linked_id", "first_id", "doc_id")
-    return found.select(
-        "doc_id", "n_shingles", component.alias("component_id"),
+    linked = staged(groups.join(smallest, "component").select("set_id", "component", "linked_id"))
+    return members.join(linked, "set_id", "left").select(
+        "doc_id", "row", "n_shingles",
+        F.coalesce("component", "set_id", "row").alias("group"),
+        F.coalesce("linked_id", "first_id", "doc_id").alias("component_id"),
+    )
+
+
+def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """Per row: doc_id, n_shingles, component_id (smallest doc_id linked with it), kept.
+
+    Links join texts whose sets have at least ``percent`` % of their union in common.
+    A row without doc_id is kept only if nothing with an id is linked with it.
+    """
+    component = F.col("component_id")
+    return _grouped(docs, percent).select(
+        "doc_id", "n_shingles", "component_id",
         F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"),
     )
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """The documents of which no linked one has a smaller id; repeated rows of an id count once."""
-    kept = near_duplicates(docs, percent).where("kept").select("doc_id").distinct()
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))
-    return docs.alias("d").join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group, with all its columns: the one with the smallest id.
+
+    Rows without an id come after the others.  Texts that aren't linked all stay, also if
+    they share an id or have none; of rows with equal id and text one stays.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    kept = staged(_grouped(docs, percent).groupBy("group").agg(first).select("first.row"))
+    # Joined and reduced by the same key, so the texts are shuffled once.
+    keyed = docs.select(F.struct("*").alias("whole"), _row_key().alias("row"))
+    return keyed.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("whole.*")
