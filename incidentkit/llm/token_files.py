@@ -36,7 +36,7 @@ ORC_OPTIONS = {
 }
 
 #: Words of up to this many bytes are remembered, up to this many per Python worker.
-REMEMBERED_BYTES, REMEMBERED_WORDS = 48, 700_000
+REMEMBERED_BYTES, REMEMBERED_WORDS = 48, 200_000
 
 
 class WordEncoder(dict):
