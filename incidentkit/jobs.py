@@ -291,7 +291,7 @@ def dense_state_year_grid(spark: SparkSession, data_dir: str, years=DEFAULT_YEAR
 
 
 def state_year_pivot(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataFrame:
-    return panel.state_year_pivot(panel_rows(spark, data_dir), years)
+    return panel.state_year_pivot(panel_rows(spark, data_dir, years), years)
 
 
 def panel_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +396,7 @@ def fatality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_cities_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_cities_by_state(incidents(spark, data_dir))
+    return approx.approx_distinct_cities_by_state(read_incidents_raw(spark, data_dir))
 
 
 def approx_distinct_incidents_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

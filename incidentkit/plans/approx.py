@@ -8,6 +8,8 @@ sketch per group and task crosses the network.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ def _distinct_estimate(col: str, lg_k: int) -> F.Column:
     return F.coalesce(estimate, F.lit(0)).cast("long")
 
 
-def approx_distinct_cities_by_state(incidents: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct non-NULL cities per state value."""
-    out = incidents.groupBy("state").agg(_distinct_estimate("city", lg_k).alias("n_cities_estimate"))
+def approx_distinct_cities_by_state(reports: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL cities per state value; repeated reports change nothing."""
+    out = reports.groupBy("state").agg(_distinct_estimate("city", lg_k).alias("n_cities_estimate"))
     return out.orderBy(F.asc_nulls_first("state"))
 
 
@@ -72,7 +74,8 @@ def approx_top_cities(incidents: DataFrame, phi: float = 0.01) -> DataFrame:
         .groupBy("state", "city")
         .agg(F.count(F.lit(1)).alias("count_estimate"))
     )
-    return pairs.where(F.col("count_estimate") >= F.lit(phi) * total).orderBy(
+    # In decimals, so that a pair with exactly the share phi is in.
+    return pairs.where(F.col("count_estimate") >= F.lit(Decimal(str(phi))) * total).orderBy(
         F.desc("count_estimate"), "state", "city"
     )
 

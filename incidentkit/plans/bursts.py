@@ -78,18 +78,30 @@ def state_week_alerts(
     """Weeks whose count exceeds the state's usual level.
 
     The usual level is the mean and sample standard deviation of all earlier
-    weeks of that state that had incidents.  A week alerts when it has at
+    weeks since the state's first incident; weeks without incidents count as
+    0, which adds to their number but not to the sums.  A week alerts when it has at
     least ``min_history`` earlier weeks and its count exceeds the mean by more
     than ``threshold_sd`` standard deviations and by at least one incident.
     """
     w = Window.partitionBy("state").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
-    scored = state_weeks.select(
+    first_week = F.min("week_start").over(Window.partitionBy("state"))
+    sums = state_weeks.select(
         "state",
         "week_start",
         F.col("n_week").cast("long").alias("n_week"),
-        F.count(F.lit(1)).over(w).alias("history_weeks"),
-        F.avg("n_week").over(w).alias("baseline_mean"),
-        F.coalesce(F.stddev_samp("n_week").over(w), F.lit(0.0)).alias("baseline_sd"),
+        F.floor(F.datediff("week_start", first_week) / 7).cast("long").alias("history_weeks"),
+        F.coalesce(F.sum("n_week").over(w), F.lit(0)).alias("total"),
+        F.coalesce(F.sum(F.col("n_week") * F.col("n_week")).over(w), F.lit(0)).alias("squares"),
+    )
+    weeks, total = F.col("history_weeks"), F.col("total")
+    variance = F.try_divide(weeks * F.col("squares") - total * total, weeks * (weeks - 1))
+    scored = sums.select(
+        "state",
+        "week_start",
+        "n_week",
+        "history_weeks",
+        F.try_divide(total, weeks).alias("baseline_mean"),
+        F.coalesce(F.sqrt(variance), F.lit(0.0)).alias("baseline_sd"),
     )
     limit = F.col("baseline_mean") + F.greatest(
         F.lit(threshold_sd) * F.col("baseline_sd"), F.lit(1.0)

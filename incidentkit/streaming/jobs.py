@@ -239,6 +239,7 @@ def stream_upsert_latest_reports(
         if previous is not None:
             rows = spark.read.parquet(previous).select(*RAW_COLUMNS).unionByName(rows)
         versions.write(latest_per_key(rows), batch_id)
+        versions.publish(table, RAW_DDL)
 
     writer = (
         report_stream(spark, source_dir, pattern)

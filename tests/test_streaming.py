@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import statistics
 import tempfile
 
 from pyspark.sql import Window
@@ -98,3 +99,16 @@ def test_rolling_and_bursts_by_brute_force(spark):
     ]
     roll = [r.n_30_days for r in bursts.rolling_counts(df.drop("city")).collect()]
     assert roll == [1, 2, 3, 4, 1]  # 2020-03-01 looks back to 2020-02-01 only
+
+
+def test_quiet_weeks_lower_the_usual_level(spark):
+    # Two incidents every fourth week, then six.  T has too short a history.
+    rows = [("S", week * 7, 2) for week in range(0, 40, 4)] + [("S", 280, 6), ("T", 0, 9), ("T", 7, 90)]
+    weeks = spark.createDataFrame(rows, "state string, day int, n_week long").select(
+        "state", F.date_add(F.lit("2020-01-06").cast("date"), F.col("day")).alias("week_start"), "n_week"
+    )
+    history = [2 if week % 4 == 0 else 0 for week in range(40)]
+    (alert,) = bursts.state_week_alerts(weeks).collect()
+    assert (alert.state, alert.n_week, alert.history_weeks) == ("S", 6, 40)
+    assert abs(alert.baseline_mean - statistics.mean(history)) < 1e-9
+    assert abs(alert.baseline_sd - statistics.stdev(history)) < 1e-9
