@@ -20,6 +20,8 @@ from incidentkit.plans import (
     panel,
     profile,
     quality,
+    repeats,
+    revisions,
     seasonal,
 )
 from incidentkit.plans.incidents import dedup_incidents as _dedup
@@ -220,13 +222,13 @@ def zero_fill_rows(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> D
 
 
 def panel_rows(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataFrame:
-    """The panel of ``data_dir`` as a lazy DataFrame (not stored)."""
-    return panel.state_year_panel(
-        incidents(spark, data_dir),
-        read_states(spark, data_dir),
-        read_victim_tables(spark, data_dir),
-        years,
-    )
+    """The panel of ``data_dir``, not stored as a table.
+
+    The summary is computed at once and checkpointed, so the reports are read once.
+    """
+    ensure_checkpoint_dir(spark)
+    summary = state_year_summary(spark, data_dir).checkpoint()
+    return panel.with_zero_rows(summary, read_states(spark, data_dir), years)
 
 
 def state_year_panel(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataFrame:
@@ -368,6 +370,14 @@ def city_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.city_name_matching(read_states(spark, data_dir), incidents(spark, data_dir))
 
 
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revisions.revision_history(read_incidents_raw(spark, data_dir))
+
+
+def near_repeat_clustering(spark: SparkSession, data_dir: str, max_gap: int = 30) -> DataFrame:
+    return repeats.near_repeat_clustering(read_incidents_raw(spark, data_dir), max_gap)
+
+
 # --- monthly series -----------------------------------------------------------
 
 
@@ -388,8 +398,11 @@ def forecast_monthly_incidents(
 
 
 def fatality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every incident scored by a model trained on the others (see plans.classifier)."""
-    return classifier.fatality_classifier(incidents(spark, data_dir))
+    """Every incident scored by a model trained on the others (see plans.classifier).
+
+    Training and scoring both read the stored ``incidents`` table.
+    """
+    return classifier.fatality_classifier(dedup_incidents(spark, data_dir))
 
 
 # --- estimates and samples ----------------------------------------------------
@@ -469,38 +482,39 @@ def zero_fill_year_by_year(
 
 
 # --- streams ------------------------------------------------------------------
+# Settings are those of the functions in ``streaming.jobs``: pattern, files per batch, gap, years.
 
 
-def stream_load_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.stream_load_reports(spark, data_dir)
+def stream_load_incident_reports(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return stream_jobs.stream_load_reports(spark, data_dir, **settings)
 
 
-def stream_dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.stream_dedup_reports(spark, data_dir)
+def stream_dedup_reports(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return stream_jobs.stream_dedup_reports(spark, data_dir, **settings)
 
 
-def stream_daily_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.stream_daily_incident_counts(spark, data_dir)
+def stream_daily_incident_counts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return stream_jobs.stream_daily_incident_counts(spark, data_dir, **settings)
 
 
-def stream_state_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.stream_state_year_panel(spark, data_dir)
+def stream_state_year_panel(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return stream_jobs.stream_state_year_panel(spark, data_dir, **settings)
 
 
-def stream_upsert_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.stream_upsert_latest_reports(spark, data_dir)
+def stream_upsert_latest_reports(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return stream_jobs.stream_upsert_latest_reports(spark, data_dir, **settings)
 
 
-def stream_city_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.stream_city_sessions(spark, data_dir)
+def stream_city_sessions(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return stream_jobs.stream_city_sessions(spark, data_dir, **settings)
 
 
-def stream_rolling_30_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.stream_rolling_30_day_counts(spark, data_dir)
+def stream_rolling_30_day_counts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return stream_jobs.stream_rolling_30_day_counts(spark, data_dir, **settings)
 
 
-def stream_state_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_jobs.stream_state_alerts(spark, data_dir)
+def stream_state_alerts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    return stream_jobs.stream_state_alerts(spark, data_dir, **settings)
 
 
 # --- the whole exploration ------------------------------------------------------
@@ -537,11 +551,16 @@ def exploration_report(
     inc = catalog.replace_table(spark, _dedup(raw), prefix + INCIDENTS_TABLE)
     results = {name: step(inc) for name, step in EXPLORATION_STEPS.items()}
     results["state_counts"] = profile.state_counts(inc)
-    results["states_without_incidents"] = dimensions.states_without_incidents(states, raw)
-    results["missing_states_by_year"] = dimensions.missing_states_by_year(states, raw, years)
-    results["state_year_summary"] = panel.state_year_summary(inc, victims)
-    results["state_year_panel"] = panel.state_year_panel(inc, states, victims, years)
-    manifest = [(INCIDENTS_TABLE, prefix + INCIDENTS_TABLE, inc.count())]
+    results["states_without_incidents"] = dimensions.states_without_incidents(states, inc)
+    results["missing_states_by_year"] = dimensions.missing_states_by_year(states, inc, years)
+    summary = catalog.replace_table(
+        spark, panel.state_year_summary(inc, victims), prefix + "state_year_summary"
+    )
+    results["state_year_panel"] = panel.with_zero_rows(summary, states, years)
+    manifest = [
+        (name, prefix + name, stored.count())
+        for name, stored in ((INCIDENTS_TABLE, inc), ("state_year_summary", summary))
+    ]
 
     def store(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         name, df = item

@@ -18,6 +18,8 @@ without a killed count are scored but take no part in training.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -26,10 +28,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Injured counts above this share one bucket.
-MAX_INJURED_BUCKET = 20
-# Width of the hashed state and city vector.
-PLACE_FEATURES = 1 << 12
 # One incident in HOLDOUT_BUCKETS is held out for evaluation.
 HOLDOUT_BUCKETS = 5
 
@@ -58,21 +56,22 @@ def is_holdout(incident_id: Column) -> Column:
     return F.pmod(F.xxhash64(incident_id), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def feature_frame(incidents: DataFrame) -> DataFrame:
+def feature_frame(incidents: DataFrame, max_injured: int = 20) -> DataFrame:
     """The incidents with their label and the raw model inputs added.
 
     ``label`` is 1.0 when ``n_killed`` is at least one, 0.0 when it is zero
     or negative and NULL when the count is unknown.  Missing inputs get their
     own values: an unknown state is its own category, an unknown date sets
     ``date_missing`` and the calendar one-hots to index 0, an unknown or
-    negative injured count its own bucket.
+    negative injured count its own bucket.  Injured counts above ``max_injured``
+    share a bucket; their size still counts through ``injured_log``.
     """
     ts = F.col("incident_ts")
     injured = F.col("n_injured")
     injured_bucket = (
-        F.when(injured.isNull(), F.lit(MAX_INJURED_BUCKET + 2))
-        .when(injured < 0, F.lit(MAX_INJURED_BUCKET + 1))
-        .otherwise(F.least(injured, F.lit(MAX_INJURED_BUCKET)))
+        F.when(injured.isNull(), F.lit(max_injured + 2))
+        .when(injured < 0, F.lit(max_injured + 1))
+        .otherwise(F.least(injured, F.lit(max_injured)))
     )
     return incidents.select(
         "*",
@@ -92,7 +91,7 @@ def feature_frame(incidents: DataFrame) -> DataFrame:
         .cast("double")
         .alias("weekday_idx", metadata=_nominal(8)),
         injured_bucket.cast("double").alias(
-            "injured_bucket", metadata=_nominal(MAX_INJURED_BUCKET + 3)
+            "injured_bucket", metadata=_nominal(max_injured + 3)
         ),
         F.log1p(F.greatest(F.coalesce(injured, F.lit(0)), F.lit(0)).cast("double"))
         .alias("injured_log"),
@@ -100,8 +99,13 @@ def feature_frame(incidents: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
-    """One-hot calendar and injured buckets, hashed places, the logistic regression."""
+def build_pipeline(
+    reg_param: float = 0.01, max_iter: int = 200, place_features: int = 1 << 12
+) -> Pipeline:
+    """One-hot calendar and injured buckets, hashed places, the logistic regression.
+
+    States and cities are hashed to ``place_features`` places.
+    """
     one_hot = OneHotEncoder(
         inputCols=["month_idx", "weekday_idx", "injured_bucket"],
         outputCols=["month_vec", "weekday_vec", "injured_vec"],
@@ -111,7 +115,7 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
     place_hash = FeatureHasher(
         inputCols=["state_key", "city_key"],
         outputCol="place_vec",
-        numFeatures=PLACE_FEATURES,
+        numFeatures=place_features,
         categoricalCols=["state_key", "city_key"],
     )
     assemble = VectorAssembler(
@@ -132,15 +136,24 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
         regParam=reg_param,
         elasticNetParam=0.0,
         maxIter=max_iter,
+        tol=1e-5,
         standardization=False,
     )
     return Pipeline(stages=[one_hot, place_hash, assemble, model])
 
 
-def train(features: DataFrame, reg_param: float = 0.01, max_iter: int = 20) -> PipelineModel:
-    """Fit the pipeline on the labelled rows that are not held out."""
+def train(
+    features: DataFrame, reg_param: float = 0.01, max_iter: int = 200, place_features: int = 1 << 12
+) -> PipelineModel:
+    """Fit the pipeline on the labelled rows that are not held out.
+
+    Training ends when the loss hardly changes; a warning tells if ``max_iter`` ended it.
+    """
     training = features.where(F.col(_LABEL).isNotNull() & ~F.col("held_out"))
-    return build_pipeline(reg_param, max_iter).fit(training)
+    model = build_pipeline(reg_param, max_iter, place_features).fit(training)
+    if model.stages[-1].summary.totalIterations >= max_iter:
+        warnings.warn(f"training stopped after {max_iter} iterations, before it converged")
+    return model
 
 
 def score(model: PipelineModel, features: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -161,7 +174,12 @@ def score(model: PipelineModel, features: DataFrame, threshold: float = 0.5) ->
 
 
 def fatality_classifier(
-    incidents: DataFrame, reg_param: float = 0.01, max_iter: int = 20, threshold: float = 0.5
+    incidents: DataFrame,
+    reg_param: float = 0.01,
+    max_iter: int = 200,
+    threshold: float = 0.5,
+    max_injured: int = 20,
+    place_features: int = 1 << 12,
 ) -> DataFrame:
     """Train on the incidents and return every incident scored.
 
@@ -170,8 +188,8 @@ def fatality_classifier(
     ``holdout``.  Training runs when this is called; the returned frame
     applies the fitted model lazily.
     """
-    features = feature_frame(incidents)
-    model = train(features, reg_param, max_iter)
+    features = feature_frame(incidents, max_injured)
+    model = train(features, reg_param, max_iter, place_features)
     return score(model, features, threshold)
 
 

@@ -112,13 +112,14 @@ def state_year_panel(
     victims: dict[str, DataFrame],
     years: Iterable[int] = DEFAULT_YEARS,
 ) -> DataFrame:
-    """Summary rows plus zero rows for the empty lookup cells of listed years.
+    """Summary rows plus zero rows for the empty lookup cells of listed years."""
+    return with_zero_rows(state_year_summary(incidents, victims), states, years)
 
-    The zero rows are derived from the summary's own keys.  That branch uses
-    no measure, so Catalyst drops the victim join (its key is unique) and the
-    deduplication for it, leaving a two-column scan of the reports.
-    """
-    summary = state_year_summary(incidents, victims)
+
+def with_zero_rows(
+    summary: DataFrame, states: DataFrame, years: Iterable[int] = DEFAULT_YEARS
+) -> DataFrame:
+    """``summary`` plus its zero rows; store the summary first, as it is read twice."""
     return summary.unionByName(zero_rows_for_summary(summary, states, years))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentkit.plans.dimensions import resolve_state_names
+from incidentkit.session import ensure_checkpoint_dir
 
 
 def _month_start(col: str | Column) -> Column:
@@ -61,11 +62,13 @@ def state_month_counts(
         F.max(F.to_date("incident_ts")).alias("last_day"),
     )
     resolved = resolve_state_names(states, per_value)
+    # Read three times below, so these few rows are stored and the reports scanned once.
+    ensure_checkpoint_dir(incidents.sparkSession)
     monthly = resolved.groupBy("state_name", "month").agg(
         F.sum("n").alias("n_incidents"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
-    )
+    ).checkpoint()
     # The data's extent: a global aggregate with partial per-partition minima
     # and maxima, one row, joined to every state on a constant key.
     extent = monthly.agg(

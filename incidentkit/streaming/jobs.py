@@ -155,16 +155,16 @@ def _replace_each_batch(
 
 
 def stream_load_reports(
-    spark: SparkSession, source_dir: str, pattern: str = REPORT_FILES, once: bool = True
+    spark: SparkSession, source_dir: str, pattern: str = REPORT_FILES, once: bool = True, max_files: int | None = None
 ) -> DataFrame:
     """Load arriving reports with validation; invalid rows go to quarantine.
 
     The file sink commits each micro-batch exactly once through its metadata
-    log; rows are partitioned by load status, and readers of the output folder
-    see only committed batches.
+    log.  Table ``stream_reports_by_status`` has the committed rows, valid and
+    quarantined, with ``load_status`` and the rules they broke.
     """
     paths = StreamPaths(spark, "stream_load_incident_reports", source_dir, pattern)
-    tagged = tag_reports(report_stream(spark, source_dir, pattern))
+    tagged = tag_reports(report_stream(spark, source_dir, pattern, max_files))
     writer = (
         tagged.writeStream.format("parquet")
         .partitionBy("load_status")
@@ -179,29 +179,30 @@ def stream_load_reports(
 LOADED_DDL = RAW_DDL + ", broken_rules ARRAY<STRING>, load_status STRING"
 
 
-def _sink_rows(spark: SparkSession, output: str, ddl: str) -> DataFrame:
-    """Committed rows of a file-sink folder (empty before the first batch)."""
-    return spark.read.schema(ddl).parquet(output)
+def _sink_rows(spark: SparkSession, output: str, ddl: str, table: str) -> DataFrame:
+    """Committed rows of a file-sink folder, registered as ``table`` (empty before the first batch)."""
+    catalog.register_table(spark, table, output, ddl)
+    return spark.table(table)
 
 
 def loaded_reports(spark: SparkSession, output: str) -> DataFrame:
     """Valid rows of a streaming load (committed batches only)."""
-    rows = _sink_rows(spark, output, LOADED_DDL)
+    rows = _sink_rows(spark, output, LOADED_DDL, "stream_reports_by_status")
     return rows.where(F.col("load_status") == VALID).select(*RAW_COLUMNS)
 
 
 def quarantined_reports(spark: SparkSession, output: str) -> DataFrame:
     """Rows a streaming load set aside, with the rules they broke."""
-    rows = _sink_rows(spark, output, LOADED_DDL)
+    rows = _sink_rows(spark, output, LOADED_DDL, "stream_reports_by_status")
     return rows.where(F.col("load_status") != VALID).select(*RAW_COLUMNS, "broken_rules")
 
 
 def stream_dedup_reports(
-    spark: SparkSession, source_dir: str, pattern: str = REPORT_FILES, once: bool = True
+    spark: SparkSession, source_dir: str, pattern: str = REPORT_FILES, once: bool = True, max_files: int | None = None
 ) -> DataFrame:
     """Emit each distinct seven-column incident row once, as reports arrive."""
     paths = StreamPaths(spark, "stream_dedup_reports", source_dir, pattern)
-    distinct = report_stream(spark, source_dir, pattern).select(*INCIDENT_COLUMNS).dropDuplicates()
+    distinct = report_stream(spark, source_dir, pattern, max_files).select(*INCIDENT_COLUMNS).dropDuplicates()
     writer = (
         distinct.writeStream.format("parquet")
         .option("path", paths.output)
@@ -210,7 +211,7 @@ def stream_dedup_reports(
     )
     _run_until_caught_up(writer, once)
     ddl = ", ".join(RAW_DDL.split(", ")[:7])
-    return _sink_rows(spark, paths.output, ddl).select(*INCIDENT_COLUMNS)
+    return _sink_rows(spark, paths.output, ddl, "stream_incidents").select(*INCIDENT_COLUMNS)
 
 
 # --- merged table ----------------------------------------------------------
@@ -221,7 +222,7 @@ def stream_upsert_latest_reports(
     source_dir: str,
     pattern: str = REPORT_FILES,
     table: str = "current_incidents_stream",
-    once: bool = True,
+    once: bool = True, max_files: int | None = None,
 ) -> DataFrame:
     """Merge each micro-batch into a table holding each id's latest report.
 
@@ -242,7 +243,7 @@ def stream_upsert_latest_reports(
         versions.publish(table, RAW_DDL)
 
     writer = (
-        report_stream(spark, source_dir, pattern)
+        report_stream(spark, source_dir, pattern, max_files)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", paths.checkpoint_for("merge"))
     )
@@ -263,19 +264,20 @@ def stream_daily_incident_counts(
     source_dir: str,
     pattern: str = REPORT_FILES,
     late_after_days: int = 30,
-    once: bool = True,
+    once: bool = True, max_files: int | None = None,
 ) -> DataFrame:
     """Distinct incidents per incident day, accepting reports up to a month late.
 
     A report is accepted when it arrives less than ``late_after_days + 1``
-    days after midnight of its incident date; later ones go to a side table.
+    days after midnight of its incident date; later ones go to the table
+    ``stream_late_reports``.
     The stored table also marks a day final once an accepted report arrived
     at or after the day's deadline, which arrival order guarantees cannot
     change it any more.
     """
     paths = StreamPaths(spark, "stream_daily_incident_counts", source_dir, pattern, late_after_days)
     versions = BatchVersions(spark, f"{paths.output}/results")
-    stream = report_stream(spark, source_dir, pattern)
+    stream = report_stream(spark, source_dir, pattern, max_files)
     deadline = F.to_timestamp(incident_date()) + F.make_interval(
         days=F.lit(late_after_days + 1)
     )
@@ -289,6 +291,7 @@ def stream_daily_incident_counts(
         .outputMode("append")
     )
     _run_until_caught_up(late_writer, once)
+    _sink_rows(spark, f"{paths.output}/late", RAW_DDL, "stream_late_reports")
 
     per_day = (
         stream.where(accepted_cond)
@@ -324,7 +327,7 @@ def stream_state_year_panel(
     pattern: str = REPORT_FILES,
     years: Iterable[int] = DEFAULT_YEARS,
     table: str = "state_year_panel_stream",
-    once: bool = True,
+    once: bool = True, max_files: int | None = None,
 ) -> DataFrame:
     """Keep the state-by-year panel current as reports arrive.
 
@@ -337,7 +340,7 @@ def stream_state_year_panel(
     versions = BatchVersions(spark, f"{paths.output}/results")
     stats = victim_stats(read_victim_tables(spark, source_dir))
     states = read_states(spark, source_dir)
-    incidents = _distinct_incidents(report_stream(spark, source_dir, pattern)).select(
+    incidents = _distinct_incidents(report_stream(spark, source_dir, pattern, max_files)).select(
         "incident_id", "state", calendar_year().alias("year"), "n_killed", "n_injured"
     )
     joined = join_side_stats(incidents, stats, SOURCES)
@@ -377,12 +380,12 @@ def stream_city_sessions(
     source_dir: str,
     pattern: str = REPORT_FILES,
     gap_days: int = 7,
-    once: bool = True,
+    once: bool = True, max_files: int | None = None,
 ) -> DataFrame:
     """Bursts of each city's incidents, re-derived as late reports merge them."""
     paths = StreamPaths(spark, "stream_city_sessions", source_dir, pattern, gap_days)
     versions = BatchVersions(spark, f"{paths.output}/results")
-    city_days = _stream_daily(report_stream(spark, source_dir, pattern), ["state", "city"])
+    city_days = _stream_daily(report_stream(spark, source_dir, pattern, max_files), ["state", "city"])
     table = "stream_city_sessions"
     writer = (
         city_days.writeStream.outputMode("complete")
@@ -400,12 +403,12 @@ def stream_rolling_30_day_counts(
     source_dir: str,
     pattern: str = REPORT_FILES,
     days: int = 30,
-    once: bool = True,
+    once: bool = True, max_files: int | None = None,
 ) -> DataFrame:
     """Per state and incident day, incidents in the trailing ``days`` days."""
     paths = StreamPaths(spark, "stream_rolling_30_day_counts", source_dir, pattern, days)
     versions = BatchVersions(spark, f"{paths.output}/results")
-    state_days = _stream_daily(report_stream(spark, source_dir, pattern), ["state"])
+    state_days = _stream_daily(report_stream(spark, source_dir, pattern, max_files), ["state"])
     table = "stream_rolling_30_day_counts"
     writer = (
         state_days.writeStream.outputMode("complete")
@@ -419,12 +422,12 @@ def stream_rolling_30_day_counts(
 
 
 def stream_state_alerts(
-    spark: SparkSession, source_dir: str, pattern: str = REPORT_FILES, once: bool = True
+    spark: SparkSession, source_dir: str, pattern: str = REPORT_FILES, once: bool = True, max_files: int | None = None
 ) -> DataFrame:
     """Weeks in which a state's incidents exceed its usual weekly level."""
     paths = StreamPaths(spark, "stream_state_alerts", source_dir, pattern)
     versions = BatchVersions(spark, f"{paths.output}/results")
-    weeks = bursts.weekly_counts(_distinct_incidents(report_stream(spark, source_dir, pattern)))
+    weeks = bursts.weekly_counts(_distinct_incidents(report_stream(spark, source_dir, pattern, max_files)))
     table = "stream_state_alerts"
     writer = (
         weeks.writeStream.outputMode("complete")

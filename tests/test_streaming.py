@@ -24,24 +24,43 @@ def _bag(df):
     return as_bag(tuple(r) for r in df.collect())
 
 
-def _arrival_folder(spark) -> str:
-    """Copy sf0.001 with incidents_raw split into files in arrival order."""
+STREAMS = [
+    stream_jobs.stream_load_reports,
+    stream_jobs.stream_dedup_reports,
+    stream_jobs.stream_upsert_latest_reports,
+    stream_jobs.stream_state_year_panel,
+    stream_jobs.stream_city_sessions,
+    stream_jobs.stream_rolling_30_day_counts,
+    stream_jobs.stream_state_alerts,
+    stream_jobs.stream_daily_incident_counts,
+]
+
+
+def _arrival_folder(spark):
+    """The tables of sf0.001 and a function that lets parts of incidents_raw arrive."""
     src = sf_dir("sf0.001")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/arrivals"
     raw = read_incidents_raw(spark, src)
     ranked = raw.withColumn("__part", F.ntile(N_FILES).over(Window.orderBy("reported_at")))
-    for i in range(1, N_FILES + 1):
-        ranked.where(F.col("__part") == i).drop("__part").coalesce(1).write.parquet(
-            f"{folder}/incidents_raw_{i:03d}.parquet"
-        )
+
+    def arrive(*parts):
+        for i in parts:
+            ranked.where(F.col("__part") == i).drop("__part").coalesce(1).write.parquet(
+                f"{folder}/incidents_raw_{i:03d}.parquet"
+            )
+
     read_states(spark, src).write.parquet(f"{folder}/states.parquet")
     for name, df in read_victim_tables(spark, src).items():
         df.write.parquet(f"{folder}/{name}.parquet")
-    return folder
+    return folder, arrive
 
 
 def test_streams_match_batch(spark):
-    folder = _arrival_folder(spark)
+    folder, arrive = _arrival_folder(spark)
+    arrive(1, 2)
+    for stream in STREAMS:
+        stream(spark, folder, pattern="incidents_raw_*.parquet", max_files=1)
+    arrive(3, 4)
     raw = spark.read.schema(read_incidents_raw(spark, sf_dir("sf0.001")).schema).parquet(
         f"{folder}/incidents_raw_*.parquet"
     )
@@ -54,7 +73,10 @@ def test_streams_match_batch(spark):
     loaded = run(stream_jobs.stream_load_reports)
     valid = loading.tag_reports(raw).where("load_status = 'valid'").select(*raw.columns)
     assert _bag(loaded) == _bag(valid)
+    stored = spark.table("stream_reports_by_status")
+    assert stored.count() == raw.count()
     assert _bag(run(stream_jobs.stream_dedup_reports)) == _bag(inc)
+    assert _bag(spark.table("stream_incidents")) == _bag(inc)
     assert _bag(run(stream_jobs.stream_upsert_latest_reports)) == _bag(latest_per_key(raw))
 
     victims = read_victim_tables(spark, folder)
@@ -80,6 +102,7 @@ def test_streams_match_batch(spark):
         .agg(F.count(F.lit(1)).alias("number_incidents"))
     )
     assert _bag(run(stream_jobs.stream_daily_incident_counts)) == _bag(want_daily)
+    assert spark.table("stream_late_reports").count() == raw.count() - accepted.count()
 
     # a second run finds nothing new and returns the same rows
     assert _bag(run(stream_jobs.stream_dedup_reports)) == _bag(inc)
