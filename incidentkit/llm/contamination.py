@@ -4,13 +4,15 @@ A window is ten consecutive words of a benchmark item (a shorter item is one
 window).  The index stores where words occur: (document, word, position).
 
 1. Count how often each benchmark word occurs in the corpus.
-2. Index the positions of the two rarest words of each window.  Each position minus
-   the word's offset in its item is where that item would begin in the document; only
-   beginnings on which both lists agree are followed.
+2. Index the positions of the rarest words of each window: two, and one more for each
+   word that may be wrong, where words that the corpus lacks are the rarest.  Each
+   position minus the word's offset in its item is where that item would begin in the
+   document; only beginnings on which two lists agree are followed.  Wrong words can
+   spoil all lists but two, so no match is lost.
 3. For documents with such a candidate, index the remaining words and intersect
    the lists at the adjusted offsets.  Runs of matching words that fill a window
    are exact phrases; windows with at least ``near`` of ten words in place are
-   proximity matches.
+   proximity matches, and so are exact phrases of any length.
 
 Only built-in functions are used.  Words are compared with A-Z as a-z.  NULL and
 empty texts have no words.  Equal rows are one document to the index and each
@@ -55,24 +57,26 @@ def _item_words(benchmark: DataFrame) -> DataFrame:
     return staged(listed.withColumn("word", _plain(F.col("raw"))).drop("raw"))
 
 
-def _rarest(items: DataFrame, counts: DataFrame) -> DataFrame:
-    """(item, offset, word, agree) of the two rarest words of each window that can occur at all.
+def _rarest(items: DataFrame, counts: DataFrame, near: int) -> DataFrame:
+    """(item, offset, word, agree) of the rarest words of each window that can match at all.
 
     ``agree``: how many of them have to agree on where the item begins.
     """
     size = F.least(F.lit(WINDOW), F.col("length"))
     first = F.greatest(F.lit(0), F.col("offset") - WINDOW + 1)
     last = F.least(F.col("offset"), F.col("length") - size)
+    wrong = F.greatest(F.lit(0), F.col("size") - near)
     windows = (
-        items.join(counts, "word")
+        items.join(counts, "word", "left")
+        .withColumn("n", F.coalesce("n", F.lit(0)))
         .withColumn("size", size)
         .withColumn("start", F.explode(F.sequence(first, last)))
         .groupBy("item", "start", "size")
-        .agg(F.count(F.lit(1)).alias("present"), F.sort_array(F.collect_list(F.struct("n", "offset", "word"))).alias("words"))
-        .where("present = size")
-        .select("item", F.least("size", F.lit(2)).alias("agree"), F.explode(F.slice("words", 1, 2)).alias("w"))
+        .agg(F.count_if(F.col("n") > 0).alias("present"), F.sort_array(F.collect_list(F.struct("n", "offset", "word"))).alias("words"))
+        .where(F.col("present") >= F.col("size") - wrong)
+        .select("item", F.least("size", F.lit(2)).alias("agree"), F.explode(F.slice("words", F.lit(1), wrong + 2)).alias("w"))
     )
-    return staged(windows.select("item", "agree", "w.offset", "w.word").distinct())
+    return staged(windows.where("w.n > 0").select("item", "agree", "w.offset", "w.word").distinct())
 
 
 def phrase_matches(docs: DataFrame, benchmark: DataFrame, near: int = NEAR) -> DataFrame:
@@ -83,7 +87,7 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, near: int = NEAR) -> D
     items = _item_words(benchmark)
     vocabulary = staged(items.select("word").distinct())
     counts = staged(_postings(docs).join(vocabulary, "word").groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    anchors = _rarest(items, counts)
+    anchors = _rarest(items, counts, near)
     rare = staged(_postings(docs).join(anchors.select("word").distinct(), "word"))
     begins = staged(
         rare.join(anchors, "word")
@@ -109,7 +113,7 @@ def phrase_matches(docs: DataFrame, benchmark: DataFrame, near: int = NEAR) -> D
     return (
         found.withColumn("in_place", in_place)
         .withColumn("hit", F.max(F.col("in_place") >= size).over(onward))
-        .withColumn("near", F.max((F.col("in_place") >= near)).over(onward))
+        .withColumn("near", F.max(F.col("in_place") >= F.least(size, F.lit(near))).over(onward))
         .select("doc", "item_id", "pos", "hit", "near")
     )
 
@@ -146,5 +150,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no window of the benchmark occurs."""
     keyed = _keyed(docs)
-    bad = staged(phrase_matches(keyed.select("doc", "text"), benchmark).where("hit").select("doc").distinct())
+    bad = staged(phrase_matches(keyed.select("doc", "text"), benchmark, near=WINDOW).where("hit").select("doc").distinct())
     return docs.join(bad, F.xxhash64(docs["doc_id"], docs["text"]) == bad["doc"], "left_anti")
