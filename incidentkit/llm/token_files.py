@@ -14,6 +14,7 @@ A NULL text is encoded as an empty one: the end id alone.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -43,7 +44,9 @@ class WordEncoder(dict):
     """Encodes words between ASCII white space and remembers their ids as packed integers.
 
     For tokenizers that never join characters across white space and drop it;
-    then a text's ids are those of its words, one after the other.
+    then a text's ids are those of its words, one after the other.  Texts that hold
+    an added token, such as an end mark, are encoded whole, as the tokenizer finds
+    these before it cuts words.
     """
 
     def __init__(self, path: str):
@@ -53,6 +56,10 @@ class WordEncoder(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._pieces: dict[str, bytes] = {}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        # An added token that is looked for in normalised text could be written in any way.
+        marks = "" if any(t.normalized for t in added) else "|".join(re.escape(t.content) for t in added) or "(?!)"
+        self._has_added = re.compile(marks.encode()).search
         # Most words are ASCII letters and perhaps a full stop or comma.  If the tokenizer
         # lowers and cuts these the plain way, they can skip its two slower steps.
         self._plain = self._cut("AbcXyz.") == ["abcxyz", "."] and self._cut("Abc,") == ["abc", ","]
@@ -81,6 +88,9 @@ class WordEncoder(dict):
 
     def encode(self, text: bytes) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""
+        if self._has_added(text):
+            whole = self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
+            return np.array(whole.ids, "<u4").tobytes()
         return b"".join(map(self.__getitem__, text.split()))
 
 
