@@ -6,7 +6,9 @@ key ids (``access``) and long hexadecimal strings (``hex``).
 The lexer then reads a text as source or configuration: it cuts out
 name-literal pairs (``name = "literal"``, ``name: literal``, ``"name": "literal"``),
 follows names assigned from other names, and scores each literal by the words of
-the names that it reaches.  ``pair`` spans are literals under a sensitive name
+the names that it reaches and by its shape.  A quoted literal under a sensitive name
+counts whatever it is made of, so passphrases of plain words do too; a bare one without
+digits may just be another name and takes a more telling name.  ``pair`` spans are literals under a sensitive name
 of their own; ``flow`` spans are constants that a sensitive name takes over later:
 
     blob = "Zx81kQpl0"       # flow: reaches db_credential
@@ -54,12 +56,20 @@ NAME_SCORES = {
     "public": -1.0, "example": -0.5, "count": -1.0, "length": -1.0, "name": -0.5, "id": -0.25, "type": -1.0,
 }
 LITERAL_MIN = 8
+#: What the shape of a literal adds to the score of its name.
+BARE_WORD, BLANK = -0.5, -10.0
 
 
 def name_score(name: str) -> float:
     return sum(NAME_SCORES.get(w.lower(), 0.0) for w in NAME_WORDS.findall(name))
 
 
+def shape_score(literal: str, quoted: bool) -> float:
+    if quoted:
+        return 0.0 if literal.strip() else BLANK
+    return 0.0 if any(c.isdigit() for c in literal) else BARE_WORD
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of the fixed patterns."""
     spans = []
@@ -75,7 +85,7 @@ def assignment_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of literals that reach a sensitive name; linear in the text."""
     if "=" not in text and ":" not in text:
         return []
-    holds: dict[str, tuple[int, int]] = {}
+    holds: dict[str, tuple[int, int, bool]] = {}
     spans = set()
     for m in PAIR.finditer(text):
         name, bare = m[1], m[4]
@@ -83,12 +93,12 @@ def assignment_spans(text: str) -> list[tuple[int, int, int]]:
             literal, kind = holds[bare], 4
         else:
             group = next(i for i in (2, 3, 4) if m[i] is not None)
-            literal, kind = m.span(group), 3
+            literal, kind = (*m.span(group), bare is None), 3
         holds[name] = literal
-        if literal[1] - literal[0] >= LITERAL_MIN and name_score(name) >= 1.0:
-            value = text[literal[0] : literal[1]]
-            if " " not in value and any(c.isdigit() for c in value):
-                spans.add((literal[0], kind, literal[1]))
+        start, end, quoted = literal
+        if end - start >= LITERAL_MIN and (score := name_score(name)) >= 1.0:
+            if score + shape_score(text[start:end], quoted) >= 1.0:
+                spans.add((start, kind, end))
     return sorted(spans)
 
 
