@@ -11,6 +11,7 @@ Each module holds one operator over a DataFrame of documents or conversations:
 * ``near_duplicates`` -- circulant MinHash with exact verification
 * ``licences``     -- licence notices recognised sentence by sentence
 * ``token_files``  -- token ids stored as ORC
+* ``bpe_trie``     -- byte-pair encoding through a trie of words, and decoding
 * ``mixing``       -- sources mixed to target weights
 
 ``jobs`` has one entry point per operator taking ``(spark, data_dir)``.

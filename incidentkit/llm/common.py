@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,3 +52,23 @@ def blocks(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
         for first in range(0, batch.num_rows, rows):
             yield batch.slice(first, rows)
     pa.default_memory_pool().release_unused()
+
+
+def byte_blocks(
+    batches: Iterator[pa.RecordBatch], column: str, rows: int = 1000, size: int = 4 << 20
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut into blocks of at most ``rows`` rows and about ``size`` bytes of ``column``.
+
+    ``column`` holds texts or lists.  A single longer value makes a block of its own.
+    """
+    for batch in batches:
+        values = batch.column(column)
+        width = 1 if not pa.types.is_list(values.type) else values.type.value_type.bit_width // 8
+        ends = np.asarray(pc.cumulative_sum(pc.cast(pc.fill_null(pc.binary_length(values) if width == 1 else pc.list_value_length(values), 0), pa.int64()))) * width
+        first = 0
+        while first < batch.num_rows:
+            done = ends[first - 1] if first else 0
+            last = min(first + rows, max(first + 1, int(np.searchsorted(ends, done + size, side="right"))))
+            yield batch.slice(first, last - first)
+            first = last
+    pa.default_memory_pool().release_unused()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentkit.llm import (
-    chat, contamination, langid, licences, mixing, near_duplicates, pitman_yor, quality, secrets, token_files,
+    bpe_trie, chat, contamination, langid, licences, mixing, near_duplicates, pitman_yor, quality, secrets, token_files,
 )
 from incidentkit.llm.common import read_table
 
@@ -53,6 +53,18 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return token_files.token_index(spark, path)
 
 
+def encode_by_trie(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Length and digests of every document's token ids, and of the text they decode to."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    rows = bpe_trie.decoded(bpe_trie.encoded(read_table(spark, data_dir, "documents"), path), path)
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix of all sources takes each document."""
     return mixing.mixed_sizes(read_table(spark, data_dir, "documents"))
