@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incidentkit.llm.common import blocks
+from incidentkit.llm.common import byte_blocks
 from incidentkit.session import checkpoint_root
 
 ORC_OPTIONS = {
@@ -36,15 +36,16 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(32 << 20),
 }
 
-#: Words of up to this many bytes are remembered, up to this many per Python worker.
-REMEMBERED_BYTES, REMEMBERED_WORDS = 48, 200_000
+#: Words remembered by a Python worker.
+REMEMBERED_WORDS = 150_000
 
 
-class WordEncoder(dict):
-    """Encodes words between ASCII white space and remembers their ids as packed integers.
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of words as packed integers.
 
     For tokenizers that never join characters across white space and drop it;
-    then a text's ids are those of its words, one after the other.  Texts that hold
+    then a text's ids are those of its words, one after the other.  The words of a
+    block that aren't remembered are encoded together, in one call.  Texts that hold
     an added token, such as an end mark, are encoded whole, as the tokenizer finds
     these before it cuts words.
     """
@@ -53,45 +54,40 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._pieces: dict[str, bytes] = {}
+        self._words: dict[bytes, bytes] = {}
         added = self._tokenizer.get_added_tokens_decoder().values()
         # An added token that is looked for in normalised text could be written in any way.
         marks = "" if any(t.normalized for t in added) else "|".join(re.escape(t.content) for t in added) or "(?!)"
         self._has_added = re.compile(marks.encode()).search
-        # Most words are ASCII letters and perhaps a full stop or comma.  If the tokenizer
-        # lowers and cuts these the plain way, they can skip its two slower steps.
-        self._plain = self._cut("AbcXyz.") == ["abcxyz", "."] and self._cut("Abc,") == ["abc", ","]
-
-    def _cut(self, word: str) -> list[str]:
-        plain = self._tokenizer.normalizer.normalize_str(word)
-        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(plain)]
-
-    def _piece(self, piece: str) -> bytes:
-        packed = self._pieces.get(piece)
-        if packed is None:
-            packed = np.array([t.id for t in self._tokenizer.model.tokenize(piece)], "<u4").tobytes()
-            if len(piece) <= REMEMBERED_BYTES and len(self._pieces) < REMEMBERED_WORDS:
-                self._pieces[piece] = packed
-        return packed
-
-    def __missing__(self, word: bytes) -> bytes:
-        body, mark = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
-        if self._plain and body.isalpha():
-            packed = self._piece(body.lower().decode()) + (self._piece(mark.decode()) if mark else b"")
-        else:
-            packed = b"".join(map(self._piece, self._cut(word.decode("utf-8", "replace"))))
-        if len(word) <= REMEMBERED_BYTES and len(self) < REMEMBERED_WORDS:
-            self[word] = packed
-        return packed
-
-    def encode(self, text: bytes) -> bytes:
-        """Ids of the text as little-endian unsigned 32-bit integers."""
-        if self._has_added(text):
-            whole = self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
-            return np.array(whole.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, text.split()))
+
+    def _learn(self, words: list[bytes]) -> None:
+        text = b" ".join(words).decode("utf-8", "replace")
+        found = self._tokenizer.encode(text, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.offsets))
+        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord(" "))
+        ends = np.searchsorted(begins, np.append(spaces, len(text))) * 4
+        first = 0
+        for word, end in zip(words, ends.tolist()):
+            self._words[word] = ids[first:end]
+            first = end
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        whole = {
+            i: np.array(self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+            for i, text in enumerate(texts) if self._has_added(text)
+        }
+        cut = [[] if i in whole else text.split() for i, text in enumerate(texts)]
+        distinct = set().union(*cut)
+        if len(self._words) >= REMEMBERED_WORDS:
+            self._words = {word: self._words[word] for word in distinct & self._words.keys()}
+        new = distinct.difference(self._words)
+        if new:
+            self._learn(list(new))
+        of_word = self._words.__getitem__
+        return [whole[i] if i in whole else b"".join(map(of_word, words)) for i, words in enumerate(cut)]
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -114,8 +110,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seq = _encoder(tokenizer_path), 0
-        for batch in blocks(batches):
-            packed = [encoder.encode(t or b"") + end for t in batch.column("text").to_pylist()]
+        for batch in byte_blocks(batches, "text"):
+            packed = [ids + end for ids in encoder.encode([t or b"" for t in batch.column("text").to_pylist()])]
             sizes = np.array([len(p) // 4 for p in packed], np.int32)
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -147,7 +143,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Per stored document: doc_id, start (ids of all documents before it), n_tokens, ids_crc32."""
 
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in byte_blocks(batches, "ids"):
             ids = batch.column("ids")
             flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
             ends = np.cumsum(np.diff(ids.offsets.to_numpy())) * 4
