@@ -8,11 +8,14 @@ the branches of each conversation by the scores of their messages, and
 
 A turn is written as ``<s>role\\ntext</s>``.  Control strings inside roles and
 texts get a backslash after their first character, one more if they have some
-already, so ``parsed`` restores every text exactly.  The loss mask lists the
-positions of the assistant's texts.
+already, so ``parsed`` restores every text exactly.  In roles, which end at a line
+break, line breaks are written as ``\\n`` and backslashes are doubled.  The loss mask
+lists the positions of the assistant's texts.
 
 NULL roles and texts are empty ones.  A message whose parent is missing is a root.
-A conversation is one output row, so its turns meet in one task.
+Messages without a conversation id belong to no conversation and are left out.
+A conversation is one output row, so its turns meet in one task.  Without messages
+there are no rows.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from incidentkit.llm.common import blocks, staged
 _CONTROL = r"(/?(?:s>|INST\]))"
 _TO_ESCAPE = re.compile(r"([<\[])(\\*)" + _CONTROL)
 _ESCAPED = re.compile(r"([<\[])\\(\\*)" + _CONTROL)
+_IN_ROLE = re.compile(r"\\(.)", re.S)
 _TURN = re.compile(r"<s>(.*?)\n(.*?)</s>", re.S)
 
 
@@ -41,11 +45,19 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2\3", text)
 
 
+def _role_line(role: str) -> str:
+    return escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+
+
+def _role(line: str) -> str:
+    return _IN_ROLE.sub(lambda m: "\n" if m[1] == "n" else m[1], unescape(line))
+
+
 def format_turns(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     """The training text of (role, text) turns, and the spans that count for the loss."""
     parts, spans, at = [], [], 0
     for role, text in turns:
-        head, body = "<s>" + escape(role.replace("\n", " ")) + "\n", escape(text)
+        head, body = "<s>" + _role_line(role) + "\n", escape(text)
         if role == "assistant":
             spans.append((at + len(head), at + len(head) + len(body)))
         parts += [head, body, "</s>"]
@@ -55,7 +67,7 @@ def format_turns(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int
 
 def parsed(formatted: str) -> list[tuple[str, str]]:
     """The (role, text) turns of a training text."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    return [(_role(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
 def linear_replies(conversations: DataFrame) -> DataFrame:
@@ -133,6 +145,12 @@ def formatted(branches: DataFrame) -> DataFrame:
     )
 
 
+def format_threads(turns: DataFrame) -> DataFrame:
+    """Every conversation of ``turns`` (conv_id, turn, role, text) as one training text; see ``formatted``."""
+    messages = staged(linear_replies(turns))
+    return formatted(best_branches(messages, reply_paths(messages)))
+
+
 def read_back(texts: DataFrame) -> DataFrame:
     """Per training text: turns, digest of all turns, and what the loss mask covers."""
 
