@@ -4,7 +4,7 @@ Byte-pair merges have a property that makes prefixes reusable: the tokens of a
 prefix are those of a shorter prefix and one more, its last token.  So one token
 per trie node is enough to know the encoding of every word below it:
 
-1. The distinct words of a block of texts that aren't remembered yet are cut into
+1. The distinct words of a block of texts that weren't met lately are cut into
    pieces by the tokenizer's own rules and inserted into a trie.
 2. The trie is walked depth first.  The last token of a node is the one vocabulary
    entry ending there that stays apart from the last token before it when both are
@@ -13,8 +13,7 @@ per trie node is enough to know the encoding of every word below it:
 3. A text's ids are those of its words, in order.
 
 This holds for tokenizers that drop white space and never join across it.  An
-added token inside a text, such as an end mark, is found first; the text around it
-is encoded on its own.  NULL texts are encoded like empty ones, as no ids.  Repeated
+added token inside a text, such as an end mark, is a word of its own.  NULL texts are encoded like empty ones, as no ids.  Repeated
 rows stay, an empty table gives an empty result, and further columns are ignored.
 """
 
@@ -32,11 +31,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from incidentkit.llm import word_ids
 from incidentkit.llm.common import byte_blocks
 
-#: Words remembered by a Python worker, and pairs of tokens known to merge or not.
+#: Steps through the vocabulary, and pairs of tokens known to merge or not, that a Python worker remembers.
 REMEMBERED = 300_000
 #: What a single character is made of: no parts, ever.
 _WHOLE = ("", "", math.inf)
@@ -72,14 +71,11 @@ class TrieEncoder:
         bodies = {token.removesuffix(self._end) for token in self.vocabulary}
         self._begins = {body[:n] for body in bodies for n in range(len(body) + 1)}
         self._tokenizer = Tokenizer.from_file(path)
-        added = self._tokenizer.get_added_tokens_decoder()
-        self._added = {token.content: struct.pack("<i", number) for number, token in added.items()}
-        marks = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
-        self._split_added = re.compile(f"({marks})").split
-        self._has_added = re.compile(marks.encode()).search
+        added = word_ids.added_tokens(self._tokenizer)
+        self._added = {token: struct.pack("<i", number) for token, number in added.items()}
         self._apart: dict[tuple[str, str], bool] = {}
         self._steps: dict[str, tuple[str, list[tuple[str, int]]]] = {}
-        self._words: dict[bytes, bytes] = {}
+        self._words = word_ids.WordIds(self.encode_words, list(added), word_ids.cuts_sentence_ends(self._tokenizer))
 
     def _merge_across(self, left: str, right: str, limit: float = math.inf) -> bool:
         """Whether a merge joins the end of ``left`` to the start of ``right``, both made before ``limit``.
@@ -164,39 +160,23 @@ class TrieEncoder:
         owners = np.searchsorted(bounds, [begin for _, (begin, _) in placed], side="right")
         return list(zip((piece for piece, _ in placed), owners.tolist()))
 
-    def learn(self, words: Iterable[bytes]) -> None:
-        """Remember the ids of words, which hold no ASCII white space."""
-        cut: dict[bytes, list[str]] = {word: [] for word in words}
-        texts = {word: word.decode("utf-8", "replace") for word in cut}
+    def encode_words(self, words: list[str]) -> pa.ListArray:
+        """Ids of distinct words, which hold no ASCII white space."""
+        cut: dict[str, list[str]] = {word: [] for word in words}
         # One call cuts all words, but for those with other white space inside.
-        plain = [word for word, text in texts.items() if not _SPACE.search(text)]
-        for piece, owner in self._cut(" ".join(texts[word] for word in plain)):
+        plain = [word for word in words if word and word not in self._added and not _SPACE.search(word)]
+        for piece, owner in self._cut(" ".join(plain)):
             cut[plain[owner]].append(piece)
-        for word in cut.keys() - set(plain):
-            cut[word] = [piece for piece, _ in self._cut(texts[word])]
+        for word in cut.keys() - set(plain) - self._added.keys():
+            cut[word] = [piece for piece, _ in self._cut(word)]
         ids = self.encode_pieces(piece for pieces in cut.values() for piece in pieces)
-        for word, pieces in cut.items():
-            self._words[word] = b"".join([ids[piece] for piece in pieces])
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as packed 32-bit integers."""
-        cut = [
-            # Runs of words, with the added tokens between them as they are.
-            [run if i % 2 else run.encode().split() for i, run in enumerate(self._split_added(text.decode("utf-8", "replace")))]
-            if self._has_added(text) else [text.split()]
-            for text in texts
-        ]
-        distinct = set().union(*(run for own in cut for run in own[::2]))
-        if len(self._words) >= REMEMBERED:
-            self._words = {word: self._words[word] for word in distinct & self._words.keys()}
-        new = distinct.difference(self._words)
-        if new:
-            self.learn(new)
-        of_word = self._words.__getitem__
-        return [
-            b"".join(self._added[run] if i % 2 else b"".join(map(of_word, run)) for i, run in enumerate(own))
-            for own in cut
-        ]
+        packed = [self._added.get(word) or b"".join([ids[piece] for piece in pieces]) for word, pieces in cut.items()]
+        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text; none for NULL."""
+        return self._words.of_texts(texts)
 
 
 @lru_cache(maxsize=1)
@@ -211,13 +191,10 @@ def encoded(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
         for batch in byte_blocks(batches, "text"):
-            packed = encoder.encode([text or b"" for text in batch.column("text").to_pylist()])
-            offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), encoder.encode(batch.column("text"))], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>")
 
 
 def decoded(rows: DataFrame, tokenizer_path: str) -> DataFrame:

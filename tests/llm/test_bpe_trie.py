@@ -7,7 +7,7 @@ import os
 import random
 from collections import Counter
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,16 +40,16 @@ def encoder(path):
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(st.one_of(st.sampled_from("abehinorst' .,1é́ "), st.characters(exclude_categories=["Cs"])), max_size=60))
 def test_any_text_is_encoded_as_the_tokenizer_does(encoder, tokenizer, text):
-    ids = np.frombuffer(encoder.encode([text.encode()])[0], "<i4").tolist()
-    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(pa.array([text])).to_pylist()[0] == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_a_full_store_changes_nothing(path, tokenizer, monkeypatch):
     monkeypatch.setattr(bpe_trie, "REMEMBERED", 50)
     small, rng = bpe_trie.TrieEncoder(path), random.Random(1)
+    monkeypatch.setattr(small._words, "_remembered", 60)
     for _ in range(20):
         text = " ".join("".join(rng.choices("aeinorst", k=rng.randint(1, 12))) for _ in range(40))
-        assert np.frombuffer(small.encode([text.encode()])[0], "<i4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert small.encode(pa.array([text, None])).to_pylist() == [ tokenizer.encode(text, add_special_tokens=False).ids, []]
 
 
 def test_documents_round_trip(spark, path, tokenizer):
