@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentkit.llm import (
-    bpe_trie, chat, contamination, langid, licences, mixing, near_duplicates, pitman_yor, quality, secrets, token_files,
+    bpe_trie, chat, collocations, contamination, langid, licences, mixing, near_duplicates, pitman_yor, quality, secrets, token_files,
 )
 from incidentkit.llm.common import read_table
 
@@ -57,6 +57,11 @@ def encode_by_trie(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a mix of all sources takes each document."""
     return mixing.mixed_sizes(read_table(spark, data_dir, "documents"))
