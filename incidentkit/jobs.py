@@ -7,12 +7,14 @@ was stored; the others return a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentkit.plans import (
     approx,
+    arrivals,
     classifier,
     dimensions,
     links,
@@ -23,22 +25,28 @@ from incidentkit.plans import (
     repeats,
     revisions,
     seasonal,
+    seasonality,
+    victims,
 )
 from incidentkit.plans.incidents import dedup_incidents as _dedup
 from incidentkit.session import ensure_checkpoint_dir, source_tag
 from incidentkit.sources import catalog
 from incidentkit.sources.files import (
     read_incidents_raw,
+    read_participants,
     read_states,
     read_victim_tables,
     tagged_victims,
 )
 from incidentkit.storage import loading, maintenance
 from incidentkit.streaming import jobs as stream_jobs
-from incidentkit.sources.schema import DEFAULT_STATE, DEFAULT_YEARS
+from incidentkit.sources.schema import DEFAULT_STATE, DEFAULT_YEARS, VICTIM_TABLES
 
 INCIDENTS_TABLE = "incidents"
 STATE_COUNTS_TABLE = "state_counts"
+#: The last download that users of the data work with.
+SNAPSHOT_DAY = dt.date(2022, 7, 7)
+DERIVED_VICTIMS_TABLE = "derived_victims"
 PANEL_TABLE = "state_year_panel"
 PANEL_VIEW = "state_year_panel_view"
 
@@ -378,6 +386,31 @@ def near_repeat_clustering(spark: SparkSession, data_dir: str, max_gap: int = 30
     return repeats.near_repeat_clustering(read_incidents_raw(spark, data_dir), max_gap)
 
 
+def changes_since_snapshot(spark: SparkSession, data_dir: str, day: dt.date = SNAPSHOT_DAY) -> DataFrame:
+    return arrivals.changes_since(read_incidents_raw(spark, data_dir), day)
+
+
+def reconcile_victim_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return victims.reconcile_victims(read_victim_tables(spark, data_dir), read_participants(spark, data_dir))
+
+
+def derive_victim_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count child and teen victims from the participants and store them as four tables.
+
+    The rows go to one table, ``derived_victims``, split by victim table and replaced in
+    one step.  ``derived_children_killed`` and its three siblings read their part of it in
+    the form of the received tables, so a stopped run never leaves old beside new ones.
+    """
+    counted = victims.derived_victims(read_participants(spark, data_dir))
+    stored = catalog.replace_table(spark, counted, DERIVED_VICTIMS_TABLE, ["source"])
+    for name, (_, _, count_column, _) in VICTIM_TABLES.items():
+        catalog.create_or_replace_view(
+            spark, f"derived_{name}", DERIVED_VICTIMS_TABLE,
+            f"SELECT incident_id, n_victims AS {count_column} FROM {DERIVED_VICTIMS_TABLE} WHERE source = '{name}'",
+        )
+    return stored.drop("source")
+
+
 # --- monthly series -----------------------------------------------------------
 
 
@@ -397,6 +430,15 @@ def forecast_monthly_incidents(
     )
 
 
+def nowcast_incidents(spark: SparkSession, data_dir: str, day: dt.date = SNAPSHOT_DAY) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return arrivals.nowcast_incidents(read_incidents_raw(spark, data_dir), day)
+
+
+def seasonality_test(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataFrame:
+    return seasonality.seasonality_test(incidents(spark, data_dir), years)
+
+
 def fatality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident scored by a model trained on the others (see plans.classifier).
 

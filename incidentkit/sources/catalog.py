@@ -143,15 +143,17 @@ def append_rows(spark: SparkSession, df: DataFrame, name: str) -> None:
     df.write.insertInto(name)
 
 
-def create_or_replace_view(spark: SparkSession, view: str, table: str) -> DataFrame:
+def create_or_replace_view(spark: SparkSession, view: str, table: str, query: str | None = None) -> DataFrame:
     """Publish a catalog view that reads stored table ``table`` at query time.
 
+    It shows all of the table, or what ``query`` selects.
+
     The view is a catalog object, so it outlives the session when the catalog
     is a persistent metastore; rows appended to the table appear through it
     without republishing.  Replacing it with the same definition changes
     nothing.
     """
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(view)} AS SELECT * FROM {_quote(table)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(view)} AS {query or f'SELECT * FROM {_quote(table)}'}")
     return spark.table(view)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from incidentkit.sources.schema import (
     INCIDENTS_RAW_SCHEMA,
+    PARTICIPANTS_SCHEMA,
     STATES_SCHEMA,
     VICTIM_TABLES,
 )
@@ -29,6 +30,11 @@ def read_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STATES_SCHEMA).parquet(table_path(data_dir, "states"))
 
 
+def read_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people involved in each incident, one row per person."""
+    return spark.read.schema(PARTICIPANTS_SCHEMA).parquet(table_path(data_dir, "participants"))
+
+
 def read_victim_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One victim table (incident_id and its count column)."""
     schema = VICTIM_TABLES[name][3]

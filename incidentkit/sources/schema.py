@@ -57,6 +57,14 @@ VICTIM_MEASURES = {
     "teens_injured": "ti",
 }
 
+PARTICIPANTS_SCHEMA = T.StructType(
+    [
+        T.StructField("incident_id", T.LongType()),
+        T.StructField("age_group", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
 STATES_SCHEMA = T.StructType(
     [
         T.StructField("state_id", T.IntegerType()),
