@@ -517,7 +517,6 @@ def zero_fill_year_by_year(
         spark,
         state_year_summary(spark, data_dir),
         read_states(spark, data_dir),
-        read_incidents_raw(spark, data_dir),
         table,
         years,
     )

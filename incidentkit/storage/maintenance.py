@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentkit.plans.panel import zero_fill_rows
+from incidentkit.plans.panel import zero_rows_for_summary
 from incidentkit.sources import catalog
 from incidentkit.sources.schema import DEFAULT_YEARS, INCIDENT_COLUMNS, PANEL_COLUMNS
 
@@ -68,32 +68,30 @@ def fill_years_one_by_one(
     spark: SparkSession,
     summary: DataFrame,
     states: DataFrame,
-    reports: DataFrame,
     table: str,
     years: Iterable[int] = DEFAULT_YEARS,
 ) -> DataFrame:
     """Store ``summary`` as ``table``, then append each year's zero rows in turn.
 
-    Finished years are recorded in ``<table>_filled_years``; a restart skips
-    them.  Each pass first removes from its zero rows any (state, year) cell
-    the table already holds, so redoing a year that was appended just before a
-    stop adds nothing twice.  A call after a finished run starts over.
+    ``<table>_filled_years`` holds the requested years and those finished.  A call for the
+    same years after a stop goes on after the last finished one; any other call, one
+    after a finished run included, starts over from ``summary``.  A year's zero rows are
+    for the cells that the stored table lacks, so doing a year again adds nothing.
     """
     progress = f"{table}_filled_years"
     years = sorted({int(y) for y in years})
-    finished = catalog.table_exists(spark, progress) and (
-        spark.table(progress).where(F.col("year").isin(years)).distinct().count() == len(years)
-    )
-    if finished or not catalog.table_exists(spark, table) or not catalog.table_exists(spark, progress):
+    kind = "year INT, filled BOOLEAN"
+    known = spark.table(progress).collect() if catalog.table_exists(spark, progress) else []
+    done = {r.year for r in known if r.filled}
+    if not catalog.table_exists(spark, table) or {r.year for r in known} != set(years) or done == set(years):
+        # Without progress first, so that a stop in between starts over as well.
+        catalog.replace_table(spark, spark.createDataFrame([], kind), progress)
         catalog.replace_table(spark, summary.select(*PANEL_COLUMNS), table)
-        catalog.replace_table(spark, spark.createDataFrame([], "year INT"), progress)
+        catalog.replace_table(spark, spark.createDataFrame([(y, False) for y in years], kind), progress)
+        done = set()
     for year in years:
-        done = spark.table(progress).where(F.col("year") == year).limit(1).count() > 0
-        if done:
-            continue
-        zeros = zero_fill_rows(states, reports, [year])
-        present = spark.table(table).where(F.col("year") == year).select("state", "year")
-        fresh = zeros.join(present, on=["state", "year"], how="left_anti").checkpoint()
-        catalog.append_rows(spark, fresh.select(*PANEL_COLUMNS), table)
-        catalog.append_rows(spark, spark.createDataFrame([(year,)], "year INT"), progress)
+        if year not in done:
+            zeros = zero_rows_for_summary(spark.table(table), states, [year]).checkpoint()
+            catalog.append_rows(spark, zeros.select(*PANEL_COLUMNS), table)
+            catalog.append_rows(spark, spark.createDataFrame([(year, True)], kind), progress)
     return spark.table(table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from incidentkit import jobs
@@ -101,25 +102,37 @@ def test_merge_latest_is_order_free(spark):
     assert killed == {1: 2, 2: 0}
 
 
-def test_year_by_year_fill_equals_panel_and_resumes(spark):
-    raw = raw_frame(spark)
-    inc = dedup_incidents(raw)
-    states, victims = states_frame(spark), victim_frames(spark)
+def test_year_by_year_fill_equals_panel_and_resumes(spark, monkeypatch):
+    from incidentkit.plans import panel
+
+    inc, states, victims = dedup_incidents(raw_frame(spark)), states_frame(spark), victim_frames(spark)
+    summary = panel.state_year_summary(inc, victims)
+    years, append = [2019, 2020, 2021, 2022], catalog.append_rows
+    calls = []
+
+    def stops_before_recording_2021(spark, rows, name):
+        calls.append(name)
+        if len(calls) == 6:
+            raise InterruptedError
+        append(spark, rows, name)
+
+    monkeypatch.setattr(catalog, "append_rows", stops_before_recording_2021)
+    with pytest.raises(InterruptedError):
+        maintenance.fill_years_one_by_one(spark, summary, states, "fill_t", years)
+    # The redo of 2021 adds nothing twice, and the summary isn't stored again.
+    got = maintenance.fill_years_one_by_one(spark, summary.limit(0), states, "fill_t", years)
+    assert _bag(got) == _bag(panel.state_year_panel(inc, states, victims))
+    assert calls[6:] == ["fill_t", "fill_t_filled_years"] * 2
+
+
+def test_year_by_year_fill_starts_over_for_other_years(spark):
     from incidentkit.plans import panel
 
+    inc, states, victims = dedup_incidents(raw_frame(spark)), states_frame(spark), victim_frames(spark)
     summary = panel.state_year_summary(inc, victims)
-    want = _bag(panel.state_year_panel(inc, states, victims))
-    maintenance.fill_years_one_by_one(spark, summary, states, raw, "fill_t", [2019, 2020])
-    # a stop after appending 2021 but before recording it: the redo adds nothing twice
-    from incidentkit.plans.panel import zero_fill_rows
-
-    catalog.append_rows(spark, zero_fill_rows(states, raw, [2021]), "fill_t")
-    got = maintenance.fill_years_one_by_one(
-        spark, summary, states, raw, "fill_t", [2019, 2020, 2021, 2022]
-    )
-    assert _bag(got) == want
-    done = sorted(r.year for r in spark.table("fill_t_filled_years").collect())
-    assert done == [2019, 2020, 2021, 2022]
+    for years in ([2019, 2020], [2023], [2019, 2020, 2021, 2022]):
+        got = maintenance.fill_years_one_by_one(spark, summary, states, "fill_other_t", years)
+        assert _bag(got) == _bag(panel.state_year_panel(inc, states, victims, years))
 
 
 def test_folder_jobs_store_and_publish(spark):
