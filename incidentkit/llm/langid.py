@@ -11,11 +11,20 @@ texts.  To label a text:
 
 The language with most letters is the document's; its share of the letters is
 the score.  A text without letters, or NULL, is ``und`` with score 0.  Texts are
-read whole.  Equal scores go to the language that comes first by name.
+read whole.  Equal scores go to the language that comes first by name.  Combining
+marks are part of the word that they stand in.
+
+Any text is nearest to some language.  ``with_known_language`` also asks how well it
+fits: letter triples that a language doesn't have cost much more than its own, and a
+text whose letters cost more than halfway between these two is in none of them.
+
+Repeated rows are labelled alike, an empty table gives an empty result, and without
+labelled texts every document is ``und``.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -32,7 +41,9 @@ BUCKET_BITS = 15
 SWITCH_PENALTY = 12.0
 #: A language is a candidate in a script that has this share of its letters.
 SCRIPT_SHARE = 0.01
-_ELSEWHERE = 50.0
+_ELSEWHERE = 1e6
+#: Part of all triples that a model expects to be of any kind, so that none is impossible.
+_STRAY = 0.001
 
 #: Scripts with their first and last code points; letters outside are of script 1.
 SCRIPTS = [
@@ -47,9 +58,9 @@ SCRIPT_NAMES = ["none", "other", *dict.fromkeys(name for name, _, _ in SCRIPTS)]
 
 @lru_cache(maxsize=1)
 def _letters() -> tuple[np.ndarray, np.ndarray]:
-    """Script (0: not a letter) and lower case by code point."""
+    """Script (0: neither letter nor combining mark) and lower case by code point."""
     chars = [chr(i) for i in range(0x30000)]
-    script = np.array([c.isalpha() for c in chars], np.uint8)
+    script = np.array([c.isalpha() or unicodedata.category(c)[0] == "M" for c in chars], np.uint8)
     for name, first, last in SCRIPTS:
         script[first : last + 1] *= SCRIPT_NAMES.index(name)
     lower = np.array([ord(c.lower()) if len(c.lower()) == 1 else i for i, c in enumerate(chars)], np.uint32)
@@ -76,6 +87,7 @@ class LanguageModel:
     languages: list[str]
     scores: np.ndarray  # bucket x language
     elsewhere: np.ndarray  # script x language: what a word in a script costs a language not written in it
+    least_fit: np.ndarray  # by language: mean score per letter that a text must reach
 
 
 def train(labelled: DataFrame) -> LanguageModel:
@@ -106,18 +118,23 @@ def train(labelled: DataFrame) -> LanguageModel:
     counts = np.zeros(((1 << BUCKET_BITS) + len(SCRIPT_NAMES), max(1, len(languages))))
     place = {name: i for i, name in enumerate(languages)}
     counts[rows.column("cell").to_numpy(), [place[n] for n in names]] = rows.column("n").to_numpy()
-    triples, scripts = counts[: 1 << BUCKET_BITS] + 0.1, counts[1 << BUCKET_BITS :]
+    triples, scripts = counts[: 1 << BUCKET_BITS], counts[1 << BUCKET_BITS :]
     scripts[0] = 0
     rare = scripts < SCRIPT_SHARE * np.maximum(1, scripts.sum(axis=0))
     rare &= ~rare.all(axis=1, keepdims=True)  # nobody's script narrows nothing
-    return LanguageModel(languages, np.log(triples / triples.sum(axis=0)).astype(np.float32), (rare * -_ELSEWHERE).astype(np.float32))
+    shares = triples / np.maximum(1, triples.sum(axis=0))
+    chances = np.log((1 - _STRAY) * shares + _STRAY / len(triples))
+    least_fit = ((shares * chances).sum(axis=0) + np.log(_STRAY / len(triples))) / 2
+    return LanguageModel(languages, chances.astype(np.float32), (rare * -_ELSEWHERE).astype(np.float32), least_fit)
 
 
 def _words(text: str, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and scores of each run of letters."""
+    """Start, end and scores of each run of letters and their marks."""
     scripts, buckets = _triples(_code_points(text))
     edges = np.flatnonzero(np.diff(np.concatenate([[0], scripts > 0, [0]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
+    if len(starts) and not any(map(str.isalpha, text)):
+        starts = ends = edges[:0]
     if not len(starts):
         return starts, ends, np.empty((0, len(model.languages)), np.float32)
     inside = np.flatnonzero(scripts)
@@ -135,9 +152,9 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
     order = np.argsort(-lengths, kind="stable")
     begins, lengths = begins[order], lengths[order]
     active = np.searchsorted(-lengths, -np.arange(1, (lengths[0] if len(lengths) else 0) + 1), side="right")
-    came = np.empty(scores.shape, np.uint8)
-    path = np.empty(len(scores), np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    came = np.empty(scores.shape, np.uint16)
+    path = np.empty(len(scores), np.uint16)
+    own = np.arange(scores.shape[1], dtype=np.uint16)
     best = np.zeros((len(lengths), scores.shape[1]), np.float32)
     for step, n in enumerate(active):
         now = best[:n]
@@ -146,7 +163,7 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
         at = begins[:n] + step
         came[at] = np.where(now >= switched, own, top[:, None])
         best[:n] = np.maximum(now, switched) + scores[at]
-    last = best.argmax(axis=1).astype(np.uint8) if len(lengths) else own[:0]
+    last = best.argmax(axis=1).astype(np.uint16) if len(lengths) else own[:0]
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
         at = begins[:n] + step
@@ -155,27 +172,33 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
     return path
 
 
-def label(texts: list[str | None], model: LanguageModel, penalty: float = SWITCH_PENALTY) -> list[tuple[str, float, str]]:
-    """(language, share of letters, spans as lang:start:end) of each text; positions are code points."""
+def _labelled(texts: list[str | None], model: LanguageModel, penalty: float) -> list[tuple[str, float, str, bool]]:
+    """As ``label``, and whether the text fits its language."""
     if not model.languages:
-        return [("und", 0.0, "")] * len(texts)
+        return [("und", 0.0, "", False)] * len(texts)
     found = [_words(t or "", model) for t in texts]
     lengths = np.array([len(f[0]) for f in found], np.int64)
     path = viterbi(np.concatenate([f[2] for f in found]) if found else np.empty((0, 1)), lengths, penalty)
     labels, at = [], 0
-    for (starts, ends, _), n in zip(found, lengths.tolist()):
+    for (starts, ends, scores), n in zip(found, lengths.tolist()):
         own, at = path[at : at + n], at + n
         if not n:
-            labels.append(("und", 0.0, ""))
+            labels.append(("und", 0.0, "", False))
             continue
         letters = np.bincount(own, weights=ends - starts, minlength=len(model.languages))
-        cuts = np.concatenate([[0], np.flatnonzero(np.diff(own)) + 1, [n]])
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(own.astype(np.int32))) + 1, [n]])
         spans = ",".join(f"{model.languages[own[a]]}:{starts[a]}:{ends[b - 1]}" for a, b in zip(cuts[:-1], cuts[1:]))
         top = int(letters.argmax())
-        labels.append((model.languages[top], float(letters[top] / letters.sum()), spans))
+        fits = scores[np.arange(n), own].sum() >= model.least_fit[top] * letters.sum()
+        labels.append((model.languages[top], float(letters[top] / letters.sum()), spans, bool(fits)))
     return labels
 
 
+def label(texts: list[str | None], model: LanguageModel, penalty: float = SWITCH_PENALTY) -> list[tuple[str, float, str]]:
+    """(language, share of letters, spans as lang:start:end) of each text; positions are code points."""
+    return [found[:3] for found in _labelled(texts, model, penalty)]
+
+
 def predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score, spans) of each document."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -193,12 +216,12 @@ def predictions(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """The documents of which one language has at least the share ``least`` of the letters, unchanged."""
+    """The documents that fit a language which has at least the share ``least`` of their letters, unchanged."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            labels = label(batch.column("text").to_pylist(), shared.value)
-            yield batch.filter(pa.array([name != "und" and score >= least for name, score, _ in labels], pa.bool_()))
+            labels = _labelled(batch.column("text").to_pylist(), shared.value, SWITCH_PENALTY)
+            yield batch.filter(pa.array([fits and score >= least for _, score, _, fits in labels], pa.bool_()))
 
     return docs.mapInArrow(keep, StructType(docs.schema.fields))
