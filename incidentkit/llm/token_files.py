@@ -14,16 +14,18 @@ A NULL text is encoded as an empty one: the end id alone.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from incidentkit.llm import word_ids
 from incidentkit.llm.common import byte_blocks
 from incidentkit.session import checkpoint_root
 
@@ -36,68 +38,31 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(32 << 20),
 }
 
-#: Words remembered by a Python worker.
-REMEMBERED_WORDS = 150_000
 
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> word_ids.WordIds:
+    """One store of words per worker process, kept from task to task."""
+    from tokenizers import Tokenizer
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words as packed integers.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_file(path)
 
-    For tokenizers that never join characters across white space and drop it;
-    then a text's ids are those of its words, one after the other.  The words of a
-    block that aren't remembered are encoded together, in one call.  Texts that hold
-    an added token, such as an end mark, are encoded whole, as the tokenizer finds
-    these before it cuts words.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_file(path)
-        self._words: dict[bytes, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        # An added token that is looked for in normalised text could be written in any way.
-        marks = "" if any(t.normalized for t in added) else "|".join(re.escape(t.content) for t in added) or "(?!)"
-        self._has_added = re.compile(marks.encode()).search
-
-    def _learn(self, words: list[bytes]) -> None:
-        text = b" ".join(words).decode("utf-8", "replace")
-        found = self._tokenizer.encode(text, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
+    def encode(words: list[str]) -> pa.ListArray:
+        """All words in one call; a token belongs to the word in which it begins."""
+        found = tokenizer.encode(" ".join(words), add_special_tokens=False)
         begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.offsets))
-        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == ord(" "))
-        ends = np.searchsorted(begins, np.append(spaces, len(text))) * 4
-        first = 0
-        for word, end in zip(words, ends.tolist()):
-            self._words[word] = ids[first:end]
-            first = end
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        whole = {
-            i: np.array(self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
-            for i, text in enumerate(texts) if self._has_added(text)
-        }
-        cut = [[] if i in whole else text.split() for i, text in enumerate(texts)]
-        distinct = set().union(*cut)
-        if len(self._words) >= REMEMBERED_WORDS:
-            self._words = {word: self._words[word] for word in distinct & self._words.keys()}
-        new = distinct.difference(self._words)
-        if new:
-            self._learn(list(new))
-        of_word = self._words.__getitem__
-        return [whole[i] if i in whole else b"".join(map(of_word, words)) for i, words in enumerate(cut)]
-
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-def _encoder(path: str) -> WordEncoder:
-    """One encoder per worker process, kept from task to task."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
+        ends = np.cumsum([len(word) + 1 for word in words])
+        offsets = np.concatenate([[0], np.searchsorted(begins, ends)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ids, pa.int32()))
+
+    return word_ids.WordIds(encode, list(word_ids.added_tokens(tokenizer)), word_ids.cuts_sentence_ends(tokenizer))
+
+
+def _with_end(ids: pa.ListArray, end_id: int) -> pa.ListArray:
+    """Every list with one more item."""
+    bounds = ids.offsets.to_numpy()
+    flat = np.insert(ids.values.to_numpy()[: bounds[-1]], bounds[1:], end_id).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array((bounds + np.arange(len(bounds))).astype(np.int32)), pa.array(flat))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: str | None = None) -> str:
@@ -106,24 +71,20 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, path: s
     Without a path the files go to a new folder under the shared checkpoint folder.
     """
     path = path or f"{checkpoint_root(docs.sparkSession)}/tokens-{uuid.uuid4().hex}"
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seq = _encoder(tokenizer_path), 0
+        words, seq = _word_ids(tokenizer_path), 0
         for batch in byte_blocks(batches, "text"):
-            packed = [ids + end for ids in encoder.encode([t or b"" for t in batch.column("text").to_pylist()])]
-            sizes = np.array([len(p) // 4 for p in packed], np.int32)
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-            order = pa.array(np.arange(seq, seq + len(packed), dtype=np.int64))
-            seq += len(packed)
+            ids = _with_end(words.of_texts(batch.column("text")), end_id)
+            order = pa.array(np.arange(seq, seq + len(ids), dtype=np.int64))
+            seq += len(ids)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("part"), order, pa.array(sizes), ids],
+                [batch.column("doc_id"), batch.column("part"), order, pc.list_value_length(ids), ids],
                 ["doc_id", "part", "seq", "n_tokens", "ids"],
             )
 
     (
-        docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+        docs.select("doc_id", "text")
         .repartitionByRange(F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
         .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
         .withColumn("part", F.spark_partition_id())
