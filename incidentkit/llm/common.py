@@ -55,7 +55,7 @@ def blocks(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
 
 
 def byte_blocks(
-    batches: Iterator[pa.RecordBatch], column: str, rows: int = 10_000, size: int = 8 << 20
+    batches: Iterator[pa.RecordBatch], column: str, rows: int = 10_000, size: int = 4 << 20
 ) -> Iterator[pa.RecordBatch]:
     """The batches cut into blocks of at most ``rows`` rows and about ``size`` bytes of ``column``.
 

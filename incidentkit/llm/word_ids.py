@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words remembered by a Python worker.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
+#: Words encoded in one call, which bounds the memory that the tokenizer takes for them.
+AT_ONCE = 20_000
 
 
 def added_tokens(tokenizer) -> dict[str, int]:
@@ -67,7 +69,8 @@ class WordIds:
             known = None
         if len(new):
             self._words = pa.concat_arrays([self._words, new])
-            self._ids = pa.concat_arrays([self._ids, self._encode(new.to_pylist())])
+            parts = [self._encode(new.slice(i, AT_ONCE).to_pylist()) for i in range(0, len(new), AT_ONCE)]
+            self._ids = pa.concat_arrays([self._ids, *parts])
             known = None
         if known is None:
             known = pc.index_in(words.dictionary, self._words)
