@@ -192,14 +192,19 @@ def matched_licences(ids: Column) -> Column:
     return F.when(F.array_contains(hits, "BSD-3-Clause"), F.array_remove(hits, "BSD-2-Clause")).otherwise(hits)
 
 
+def _granted(licences: Column) -> Column:
+    """Notices of real licences also reserve all other rights, which makes nothing proprietary."""
+    return bound(licences, lambda names: F.when(F.size(names) > 1, F.array_remove(names, "Proprietary")).otherwise(names))
+
+
 def licence_scan(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, licences, and the licence sentences that were recognised."""
     found = F.struct(F.col("doc_id"), sentence_ids(F.col("text")).alias("sentences"), spdx_licences(F.col("text")).alias("spdx"))
     scanned = bound(found, lambda r: F.struct(
         r["doc_id"].alias("doc_id"),
-        F.array_union(
+        _granted(F.array_union(
             F.when(F.size(r["sentences"]) > 0, matched_licences(r["sentences"])).otherwise(F.array().cast("array<string>")), r["spdx"]
-        ).alias("licences"),
+        )).alias("licences"),
         r["sentences"].alias("sentences"),
     ))
     return docs.select(scanned.alias("r")).select("r.doc_id", "r.licences", "r.sentences")
