@@ -22,6 +22,7 @@ from incidentkit.plans import (
     panel,
     profile,
     quality,
+    rates,
     repeats,
     revisions,
     seasonal,
@@ -34,6 +35,7 @@ from incidentkit.sources import catalog
 from incidentkit.sources.files import (
     read_incidents_raw,
     read_participants,
+    read_population,
     read_states,
     read_victim_tables,
     tagged_victims,
@@ -337,6 +339,10 @@ def build_state_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def state_casualty_rates(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataFrame:
+    return rates.state_casualty_rates(incidents(spark, data_dir), read_population(spark, data_dir), years)
+
+
 # --- data quality -----------------------------------------------------------
 
 

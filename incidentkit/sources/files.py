@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from incidentkit.sources.schema import (
     INCIDENTS_RAW_SCHEMA,
     PARTICIPANTS_SCHEMA,
+    POPULATION_SCHEMA,
     STATES_SCHEMA,
     VICTIM_TABLES,
 )
@@ -30,6 +31,11 @@ def read_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STATES_SCHEMA).parquet(table_path(data_dir, "states"))
 
 
+def read_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residents of each recognised state."""
+    return spark.read.schema(POPULATION_SCHEMA).parquet(table_path(data_dir, "state_population"))
+
+
 def read_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people involved in each incident, one row per person."""
     return spark.read.schema(PARTICIPANTS_SCHEMA).parquet(table_path(data_dir, "participants"))

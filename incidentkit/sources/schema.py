@@ -65,6 +65,10 @@ PARTICIPANTS_SCHEMA = T.StructType(
     ]
 )
 
+POPULATION_SCHEMA = T.StructType(
+    [T.StructField("state_name", T.StringType()), T.StructField("population", T.LongType())]
+)
+
 STATES_SCHEMA = T.StructType(
     [
         T.StructField("state_id", T.IntegerType()),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from incidentkit import jobs
 from incidentkit.functions.statistics import chi_square_tail
-from incidentkit.sources.files import read_incidents_raw, read_participants, read_victim_tables
+from incidentkit.sources.files import read_incidents_raw, read_participants, read_population, read_victim_tables
 from incidentkit.sources.schema import INCIDENT_COLUMNS, VICTIM_TABLES
 from tests.conftest import sf_dir
 
@@ -129,3 +129,20 @@ def test_victims_derived_and_reconciled(spark, scale):
             table = spark.table(f"derived_{name}")
             assert table.columns == ["incident_id", column]
             assert {r.incident_id: r[1] for r in table.collect()} == {i: n for (s, i), n in persons.items() if s == name}
+
+
+@SCALES
+def test_rates_per_resident(spark, scale):
+    sums = defaultdict(lambda: [0, 0, 0])
+    for row in {tuple(r[c] for c in INCIDENT_COLUMNS) for r in read_incidents_raw(spark, sf_dir(scale)).collect()}:
+        own = sums[row[2], row[1] and row[1].year]
+        for i, n in enumerate((1, row[5], row[6])):
+            own[i] += n or 0
+    residents = {r.state_name: r.population for r in read_population(spark, sf_dir(scale)).collect()}
+    rows = jobs.state_casualty_rates(spark, sf_dir(scale)).collect()
+    assert {(r.state_name, r.year) for r in rows} == {(s, y) for s in residents for y in (2019, 2020, 2021, 2022)}
+    assert len(rows) == 4 * len(residents)
+    for r in rows:
+        want = sums[r.state_name, r.year]
+        assert r.population == residents[r.state_name] and list(r[3:6]) == want
+        assert list(r[6:]) == [pytest.approx(n * 100_000 / r.population) if r.population else None for n in want]
