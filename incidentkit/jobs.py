@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentkit.plans import (
+    adjusted,
     approx,
     arrivals,
     classifier,
@@ -441,6 +442,14 @@ def nowcast_incidents(spark: SparkSession, data_dir: str, day: dt.date = SNAPSHO
     return arrivals.nowcast_incidents(read_incidents_raw(spark, data_dir), day)
 
 
+def seasonally_adjusted_incidents(
+    spark: SparkSession, data_dir: str, first_year: int = min(DEFAULT_YEARS), last_year: int = max(DEFAULT_YEARS)
+) -> DataFrame:
+    return adjusted.seasonally_adjusted_incidents(
+        incidents(spark, data_dir), read_states(spark, data_dir), first_year, last_year
+    )
+
+
 def seasonality_test(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataFrame:
     return seasonality.seasonality_test(incidents(spark, data_dir), years)
 

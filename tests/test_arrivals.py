@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from incidentkit import jobs
 from incidentkit.functions.statistics import chi_square_tail
-from incidentkit.sources.files import read_incidents_raw, read_participants, read_population, read_victim_tables
+from incidentkit.sources.files import read_incidents_raw, read_participants, read_population, read_states, read_victim_tables
 from incidentkit.sources.schema import INCIDENT_COLUMNS, VICTIM_TABLES
 from tests.conftest import sf_dir
 
@@ -146,3 +146,33 @@ def test_rates_per_resident(spark, scale):
         want = sums[r.state_name, r.year]
         assert r.population == residents[r.state_name] and list(r[3:6]) == want
         assert list(r[6:]) == [pytest.approx(n * 100_000 / r.population) if r.population else None for n in want]
+
+
+@SCALES
+def test_seasonal_adjustment(spark, scale):
+    months = [dt.date(y, m, 1) for y in range(2019, 2023) for m in range(1, 13)]
+    counts = Counter()
+    for row in {tuple(r[c] for c in INCIDENT_COLUMNS) for r in read_incidents_raw(spark, sf_dir(scale)).collect()}:
+        if row[1]:
+            month = row[1].date().replace(day=1)
+            counts[None, month] += 1
+            if row[2] is not None:
+                counts[row[2], month] += 1
+    rows = {(r.state_name, r.month): r for r in jobs.seasonally_adjusted_incidents(spark, sf_dir(scale)).collect()}
+    names = {r.state_name for r in read_states(spark, sf_dir(scale)).collect()} | {None}
+    assert rows.keys() == {(s, m) for s in names for m in months}
+    about = lambda x: None if x is None else pytest.approx(x)
+    for name in names:
+        n = [counts[name, m] for m in months]
+        trend = [(sum(n[i - 5 : i + 6]) + (n[i - 6] + n[i + 6]) / 2) / 12 if 6 <= i < len(n) - 6 else None for i in range(len(n))]
+        quotients = []
+        for k in range(12):
+            own = [i for i in range(k, len(n), 12) if trend[i] is not None]
+            below = sum(trend[i] for i in own)
+            quotients.append(sum(n[i] for i in own) / below if below else None)
+        defined = None not in quotients and any(quotients)
+        for i, month in enumerate(months):
+            seasonal = quotients[i % 12] / (sum(quotients) / 12) if defined else None
+            r = rows[name, month]
+            assert (r.number_incidents, r.trend, r.seasonal) == (n[i], about(trend[i]), about(seasonal))
+            assert r.adjusted == about(n[i] / seasonal if seasonal else None)
