@@ -17,9 +17,12 @@ from incidentkit.plans import (
     approx,
     arrivals,
     classifier,
+    completion,
     dimensions,
+    dossiers,
     links,
     names,
+    outbreaks,
     panel,
     profile,
     quality,
@@ -29,6 +32,7 @@ from incidentkit.plans import (
     seasonal,
     seasonality,
     victims,
+    vintages,
 )
 from incidentkit.plans.incidents import dedup_incidents as _dedup
 from incidentkit.session import ensure_checkpoint_dir, source_tag
@@ -50,6 +54,8 @@ STATE_COUNTS_TABLE = "state_counts"
 #: The last download that users of the data work with.
 SNAPSHOT_DAY = dt.date(2022, 7, 7)
 DERIVED_VICTIMS_TABLE = "derived_victims"
+COMPLETED_TABLE = "completed_incidents"
+DOSSIER_TABLE = "incident_dossiers"
 PANEL_TABLE = "state_year_panel"
 PANEL_VIEW = "state_year_panel_view"
 
@@ -418,6 +424,30 @@ def derive_victim_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("source")
 
 
+def complete_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the incidents with gaps filled from other reports, people and cities; a rerun replaces them."""
+    completed = completion.complete_incidents(
+        read_incidents_raw(spark, data_dir), read_participants(spark, data_dir), read_states(spark, data_dir)
+    )
+    return catalog.replace_table(spark, completed, COMPLETED_TABLE)
+
+
+def incident_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one nested record per incident, for a detail page or search index; a rerun replaces them."""
+    records = dossiers.incident_dossiers(
+        read_incidents_raw(spark, data_dir), read_participants(spark, data_dir), read_victim_tables(spark, data_dir)
+    )
+    return catalog.replace_table(spark, records, DOSSIER_TABLE)
+
+
+def panel_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vintages.panel_vintages(read_incidents_raw(spark, data_dir))
+
+
+def city_outbreaks(spark: SparkSession, data_dir: str, max_days: int = 30) -> DataFrame:
+    return outbreaks.city_outbreaks(read_incidents_raw(spark, data_dir), max_days)
+
+
 # --- monthly series -----------------------------------------------------------
 
 

@@ -6,7 +6,7 @@ the windows run over one row per key and day, never over raw reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentkit.functions.calendar import incident_date
@@ -24,11 +24,11 @@ def daily_counts(incidents: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def city_bursts(city_days: DataFrame, gap_days: int = 7) -> DataFrame:
-    """Maximal runs of dates per (state, city) with gaps of at most ``gap_days``.
+BURST_COLUMNS = ["state", "city", "burst_start", "burst_end", "n_incidents"]
 
-    ``city_days`` holds (state, city, incident_date, n_day).
-    """
+
+def _in_bursts(city_days: DataFrame, gap_days: int, *more: Column) -> DataFrame:
+    """One row per burst of city-days, with ``more`` aggregates of its days."""
     w = Window.partitionBy("state", "city").orderBy("incident_date")
     gap = F.datediff(F.col("incident_date"), F.lag("incident_date").over(w))
     starts = city_days.withColumn(
@@ -37,14 +37,39 @@ def city_bursts(city_days: DataFrame, gap_days: int = 7) -> DataFrame:
     numbered = starts.withColumn(
         "__burst", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    out = numbered.groupBy("state", "city", "__burst").agg(
+    return numbered.groupBy("state", "city", "__burst").agg(
         F.min("incident_date").alias("burst_start"),
         F.max("incident_date").alias("burst_end"),
         F.sum("n_day").cast("long").alias("n_incidents"),
+        *more,
+    ).drop("__burst")
+
+
+def city_bursts(city_days: DataFrame, gap_days: int = 7) -> DataFrame:
+    """Maximal runs of dates per (state, city) with gaps of at most ``gap_days``.
+
+    ``city_days`` holds (state, city, incident_date, n_day).
+    """
+    return _in_bursts(city_days, gap_days).orderBy("state", "city", "burst_start")
+
+
+def single_day_bursts(city_days: DataFrame) -> DataFrame:
+    """Each city-day as a burst of its own, with its days, for ``merged_bursts``."""
+    day = F.struct("incident_date", "n_day")
+    return city_days.select(
+        "state", "city", F.col("incident_date").alias("burst_start"), F.col("incident_date").alias("burst_end"),
+        F.col("n_day").alias("n_incidents"), F.array(day).alias("days"),
     )
-    return out.select("state", "city", "burst_start", "burst_end", "n_incidents").orderBy(
-        "state", "city", "burst_start"
-    )
+
+
+def merged_bursts(bursts: DataFrame, gap_days: int = 7) -> DataFrame:
+    """Join bursts that lie at most ``gap_days`` apart; of a day counted twice the greater count holds.
+
+    Counts of a day only grow as reports arrive, so old and new bursts merge in any order.
+    """
+    days = bursts.select("state", "city", F.inline("days")).groupBy("state", "city", "incident_date")
+    listed = F.sort_array(F.collect_list(F.struct("incident_date", "n_day"))).alias("days")
+    return _in_bursts(days.agg(F.max("n_day").alias("n_day")), gap_days, listed)
 
 
 def rolling_counts(state_days: DataFrame, days: int = 30) -> DataFrame:

@@ -11,6 +11,7 @@ decision for the operator.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,3 +162,17 @@ def alter_view(spark: SparkSession, view: str, table: str) -> DataFrame:
     """Redefine an existing view over ``table``."""
     spark.sql(f"ALTER VIEW {_quote(view)} AS SELECT * FROM {_quote(table)}")
     return spark.table(view)
+
+
+def publish_files(spark: SparkSession, view: str, folders: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Let ``view`` read ``columns`` from Parquet folders that share a parent path.
+
+    One catalog operation replaces files and columns together, so readers see the old
+    or the new rows, and the view's name may move on to other columns.
+    """
+    root = posixpath.commonprefix(folders).rpartition("/")[0]
+    paths = ",".join(f[len(root) + 1:] for f in folders)
+    source = f"{root}/{{{paths}}}" if len(folders) > 1 else folders[0]
+    names = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(view)} AS SELECT {names} FROM parquet.`{source}`")
+    return spark.table(view)

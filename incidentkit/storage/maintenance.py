@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from incidentkit.plans.panel import zero_rows_for_summary
 from incidentkit.sources import catalog
 from incidentkit.sources.schema import DEFAULT_YEARS, INCIDENT_COLUMNS, PANEL_COLUMNS
+from incidentkit.storage import parts
+
+#: Ids in one part of a merged table: at about 100 bytes a report, files of some 100 MB.
+IDS_PER_PART = 1_000_000
 
 
 def compact_table(spark: SparkSession, table: str, key: Sequence[str] = INCIDENT_COLUMNS) -> DataFrame:
@@ -48,20 +52,25 @@ def merge_latest(
     table: str,
     key: str = "incident_id",
     order_col: str = "reported_at",
+    ids_per_part: int = IDS_PER_PART,
 ) -> DataFrame:
     """Merge a batch of reports into ``table`` keeping each key's latest report.
 
-    The merged table is the latest row per key over the stored rows plus the
-    batch, written as a new version and swapped in atomically.  A report never
-    replaces one with a later ``order_col``, so batch order and size do not
-    matter, and reapplying a batch changes nothing.
+    The rows are kept in parts of ``ids_per_part`` ids; only parts that the batch has
+    ids of are rewritten.  ``<table>_parts`` lists the current ones, and ``table`` is a
+    view over them.  A report never replaces one with a later ``order_col``, so batch
+    order and size do not matter, and reapplying a batch changes nothing.
     """
-    if catalog.table_exists(spark, table):
-        combined = spark.table(table).select(*batch.columns).unionByName(batch)
-    else:
-        combined = batch
-    merged = latest_per_key(combined, key, order_col)
-    return catalog.replace_table(spark, merged, table)
+    listed = f"{table}_parts"
+    current = parts.read_listing(spark.table(listed)) if catalog.table_exists(spark, listed) else {}
+    merged = parts.merge_parts(
+        batch, parts.id_range(key, ids_per_part), current, catalog.versions_root(spark, table),
+        lambda rows: latest_per_key(rows, key, order_col),
+    )
+    if not merged:
+        return batch.limit(0)
+    catalog.replace_table(spark, parts.listing_frame(spark, merged), listed)
+    return parts.publish_parts(spark, table, merged, batch.columns)
 
 
 def fill_years_one_by_one(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -23,8 +23,9 @@ from incidentkit.sources.schema import (
     RAW_COLUMNS,
     VICTIM_MEASURES,
 )
+from incidentkit.storage import parts
 from incidentkit.storage.loading import VALID, tag_reports
-from incidentkit.storage.maintenance import latest_per_key
+from incidentkit.storage.maintenance import IDS_PER_PART, latest_per_key
 
 REPORT_FILES = "incidents_raw*.parquet"
 
@@ -32,6 +33,9 @@ RAW_DDL = (
     "incident_id BIGINT, incident_ts TIMESTAMP_NTZ, state STRING, city STRING, "
     "address STRING, n_killed BIGINT, n_injured BIGINT, reported_at TIMESTAMP_NTZ"
 )
+DAILY_DDL = "incident_date DATE, number_incidents BIGINT, is_final BOOLEAN"
+#: Groups that the cities' bursts are stored in; a batch rewrites those of its cities.
+CITY_GROUPS = 64
 PANEL_DDL = (
     "state STRING, year INT, total_incidents BIGINT, total_killed BIGINT, "
     "total_injured BIGINT, total_ck BIGINT, total_ci BIGINT, total_tk BIGINT, total_ti BIGINT"
@@ -137,6 +141,37 @@ class BatchVersions:
         return self.spark.table(table)
 
 
+class BatchParts:
+    """A table kept in parts (see ``storage.parts``) that each micro-batch merges into.
+
+    The listing of each batch is stored under its id.  A replayed batch starts from the
+    listing before it, so it gives the same rows again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, table: str, part: Column, combine: Callable[[DataFrame], DataFrame]
+    ):
+        self.spark, self.root, self.table, self.part, self.combine = spark, root, table, part, combine
+        self.listings = BatchVersions(spark, f"{root}/listings")
+
+    def _listing(self, before: int | None = None) -> parts.Listing:
+        stored = self.listings.latest(before)
+        return parts.read_listing(self.spark.read.schema(parts.LISTING_DDL).parquet(stored)) if stored else {}
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        merged = parts.merge_parts(batch, self.part, self._listing(batch_id), f"{self.root}/parts", self.combine)
+        self.listings.write(parts.listing_frame(self.spark, merged), batch_id)
+        if merged:
+            parts.publish_parts(self.spark, self.table, merged, batch.columns)
+
+    def publish(self, columns: list[str], schema_ddl: str) -> DataFrame:
+        """Let the table's view show ``columns`` of the newest parts."""
+        listing = self._listing()
+        if not listing:
+            return self.spark.createDataFrame([], schema_ddl)
+        return parts.publish_parts(self.spark, self.table, listing, columns)
+
+
 def _replace_each_batch(
     spark: SparkSession, versions: BatchVersions, table: str, build: Callable[[DataFrame], DataFrame]
 ):
@@ -226,29 +261,19 @@ def stream_upsert_latest_reports(
 ) -> DataFrame:
     """Merge each micro-batch into a table holding each id's latest report.
 
-    Each batch's merged table is the latest report per id over the previous
-    batch's table plus the batch; the greatest ``reported_at`` wins, so the
-    merge is idempotent and order-free, and a replayed batch rebuilds the same
-    rows from the same predecessor.
+    Only the parts of the table that a batch has ids of are rewritten.  The greatest
+    ``reported_at`` wins, so the merge is idempotent and order-free.
     """
     paths = StreamPaths(spark, "stream_upsert_latest_reports", source_dir, pattern)
-    versions = BatchVersions(spark, f"{paths.output}/results")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*RAW_COLUMNS)
-        previous = versions.latest(before=batch_id)
-        if previous is not None:
-            rows = spark.read.parquet(previous).select(*RAW_COLUMNS).unionByName(rows)
-        versions.write(latest_per_key(rows), batch_id)
-        versions.publish(table, RAW_DDL)
-
+    kept = BatchParts(spark, paths.output, table, parts.id_range("incident_id", IDS_PER_PART), latest_per_key)
     writer = (
         report_stream(spark, source_dir, pattern, max_files)
-        .writeStream.foreachBatch(handle)
+        .select(*RAW_COLUMNS)
+        .writeStream.foreachBatch(kept.merge)
         .option("checkpointLocation", paths.checkpoint_for("merge"))
     )
     _run_until_caught_up(writer, once)
-    return versions.publish(table, RAW_DDL)
+    return kept.publish(RAW_COLUMNS, RAW_DDL)
 
 
 # --- aggregated streams ----------------------------------------------------
@@ -271,20 +296,25 @@ def stream_daily_incident_counts(
     A report is accepted when it arrives less than ``late_after_days + 1``
     days after midnight of its incident date; later ones go to the table
     ``stream_late_reports``.
-    The stored table also marks a day final once an accepted report arrived
-    at or after the day's deadline, which arrival order guarantees cannot
-    change it any more.
+
+    Reports arrive in the order of ``reported_at``, so a day can't change any more once
+    a report arrived at or after its deadline.  Its count is then final, and its
+    incidents are forgotten: only those of days still open are kept to tell repeated
+    reports, however long the stream runs.
     """
     paths = StreamPaths(spark, "stream_daily_incident_counts", source_dir, pattern, late_after_days)
-    versions = BatchVersions(spark, f"{paths.output}/results")
+    counts = BatchVersions(spark, f"{paths.output}/results")
+    open_days = BatchVersions(spark, f"{paths.output}/open-days")
+    table = "stream_daily_incident_counts"
     stream = report_stream(spark, source_dir, pattern, max_files)
-    deadline = F.to_timestamp(incident_date()) + F.make_interval(
-        days=F.lit(late_after_days + 1)
-    )
-    accepted_cond = F.col("incident_ts").isNotNull() & (F.col("reported_at") < deadline)
+    day = incident_date()
+
+    def deadline(date: Column) -> Column:
+        return F.to_timestamp(date) + F.make_interval(days=F.lit(late_after_days + 1))
 
+    accepted = F.coalesce(F.col("incident_ts").isNotNull() & (F.col("reported_at") < deadline(day)), F.lit(False))
     late_writer = (
-        stream.where(~F.coalesce(accepted_cond, F.lit(False)))
+        stream.where(~accepted)
         .writeStream.format("parquet")
         .option("path", f"{paths.output}/late")
         .option("checkpointLocation", paths.checkpoint_for("late"))
@@ -293,32 +323,31 @@ def stream_daily_incident_counts(
     _run_until_caught_up(late_writer, once)
     _sink_rows(spark, f"{paths.output}/late", RAW_DDL, "stream_late_reports")
 
-    per_day = (
-        stream.where(accepted_cond)
-        .dropDuplicates(INCIDENT_COLUMNS)
-        .groupBy(incident_date().alias("incident_date"))
-        .agg(
-            F.count(F.lit(1)).alias("number_incidents"),
-            F.max("reported_at").alias("last_accepted_at"),
-        )
-    )
-    table = "stream_daily_incident_counts"
+    def count(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.select(F.max("reported_at")).scalar()
+        rows = batch.where(accepted).select(*INCIDENT_COLUMNS)
+        known, finished = open_days.latest(batch_id), counts.latest(batch_id)
+        if known:
+            rows = rows.unionByName(spark.read.parquet(known))
+        incidents = rows.distinct().persist()
 
-    def build(batch: DataFrame) -> DataFrame:
-        high_water = batch.select(F.max("last_accepted_at")).scalar()
-        final = (
-            F.to_timestamp(F.col("incident_date"))
-            + F.make_interval(days=F.lit(late_after_days + 1))
-        ) <= high_water
-        return batch.select("incident_date", "number_incidents", final.alias("is_final"))
+        def closed(date: Column) -> Column:
+            return F.coalesce(deadline(date) <= F.lit(latest), F.lit(False))
 
-    writer = (
-        per_day.writeStream.outputMode("complete")
-        .foreachBatch(_replace_each_batch(spark, versions, table, build))
-        .option("checkpointLocation", paths.checkpoint_for("counts"))
-    )
+        result = (
+            incidents.groupBy(day.alias("incident_date")).agg(F.count(F.lit(1)).alias("number_incidents"))
+            .withColumn("is_final", closed(F.col("incident_date")))
+        )
+        if finished:
+            result = result.unionByName(spark.read.parquet(finished).where("is_final"))
+        counts.write(result.coalesce(1), batch_id)
+        open_days.write(incidents.where(~closed(day)), batch_id)
+        incidents.unpersist()
+        counts.publish(table, DAILY_DDL)
+
+    writer = stream.writeStream.foreachBatch(count).option("checkpointLocation", paths.checkpoint_for("counts"))
     _run_until_caught_up(writer, once)
-    return versions.publish(table, "incident_date DATE, number_incidents BIGINT, is_final BOOLEAN").select("incident_date", "number_incidents")
+    return counts.publish(table, DAILY_DDL).select("incident_date", "number_incidents")
 
 
 def stream_state_year_panel(
@@ -382,20 +411,26 @@ def stream_city_sessions(
     gap_days: int = 7,
     once: bool = True, max_files: int | None = None,
 ) -> DataFrame:
-    """Bursts of each city's incidents, re-derived as late reports merge them."""
+    """Bursts of each city's incidents; late reports may merge them.
+
+    A batch passes on only the city-days that it changed.  They are merged into the
+    stored bursts of their cities, which are kept in groups of cities.
+    """
     paths = StreamPaths(spark, "stream_city_sessions", source_dir, pattern, gap_days)
-    versions = BatchVersions(spark, f"{paths.output}/results")
     city_days = _stream_daily(report_stream(spark, source_dir, pattern, max_files), ["state", "city"])
-    table = "stream_city_sessions"
+    kept = BatchParts(
+        spark, paths.output, "stream_city_sessions", parts.key_group(["state", "city"], CITY_GROUPS),
+        lambda rows: bursts.merged_bursts(rows, gap_days),
+    )
     writer = (
-        city_days.writeStream.outputMode("complete")
-        .foreachBatch(
-            _replace_each_batch(spark, versions, table, lambda b: bursts.city_bursts(b, gap_days))
-        )
+        city_days.writeStream.outputMode("update")
+        .foreachBatch(lambda days, batch_id: kept.merge(bursts.single_day_bursts(days), batch_id))
         .option("checkpointLocation", paths.checkpoint_for("bursts"))
     )
     _run_until_caught_up(writer, once)
-    return versions.publish(table, "state STRING, city STRING, burst_start DATE, burst_end DATE, n_incidents BIGINT")
+    return kept.publish(
+        bursts.BURST_COLUMNS, "state STRING, city STRING, burst_start DATE, burst_end DATE, n_incidents BIGINT"
+    )
 
 
 def stream_rolling_30_day_counts(

@@ -102,6 +102,30 @@ def test_merge_latest_is_order_free(spark):
     assert killed == {1: 2, 2: 0}
 
 
+def test_merge_rewrites_only_the_parts_it_touches(spark, monkeypatch):
+    raw = raw_frame(spark)
+    rows = [(i, None, "A", "c", "a", 0, 0, ts("2020-01-02 00:00:00")) for i in (-3, 5, 12, 25, None)]
+    maintenance.merge_latest(spark, spark.createDataFrame(rows, raw.schema), "in_parts", ids_per_part=10)
+    before = {r.part: r.folder for r in spark.table("in_parts_parts").collect()}
+    assert set(before) == {-10, 0, 10, 20, None}
+    later = [(i, None, "B", "c", "a", 0, 0, ts("2020-01-03 00:00:00")) for i in (12, 13, None)]
+    batch = spark.createDataFrame(later, raw.schema)
+
+    def stops(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(catalog, "replace_table", stops)
+        with pytest.raises(InterruptedError):
+            maintenance.merge_latest(spark, batch, "in_parts", ids_per_part=10)
+    assert {r.state for r in spark.table("in_parts").collect()} == {"A"}  # readers still see the old rows
+    maintenance.merge_latest(spark, batch, "in_parts", ids_per_part=10)
+    after = {r.part: r.folder for r in spark.table("in_parts_parts").collect()}
+    assert {p for p in after if after[p] != before[p]} == {10, None}
+    states = {r.incident_id: r.state for r in spark.table("in_parts").collect()}
+    assert states == {-3: "A", 5: "A", 12: "B", 13: "B", 25: "A", None: "B"}
+
+
 def test_year_by_year_fill_equals_panel_and_resumes(spark, monkeypatch):
     from incidentkit.plans import panel
 

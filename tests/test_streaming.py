@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import statistics
 import tempfile
+from datetime import date
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -104,6 +105,14 @@ def test_streams_match_batch(spark):
     assert _bag(run(stream_jobs.stream_daily_incident_counts)) == _bag(want_daily)
     assert spark.table("stream_late_reports").count() == raw.count() - accepted.count()
 
+    # only incidents of days that may still change are kept
+    paths = stream_jobs.StreamPaths(spark, "stream_daily_incident_counts", folder, kwargs["pattern"], 30)
+    open_days = stream_jobs.BatchVersions(spark, f"{paths.output}/open-days")
+    kept = spark.read.parquet(open_days.latest())
+    last = raw.agg(F.max("reported_at")).scalar()
+    assert _bag(kept) == _bag(dedup_incidents(accepted.where(deadline > F.lit(last))))
+    assert 0 < spark.read.parquet(open_days.latest(before=2)).count() < inc.count() / 10
+
     # a second run finds nothing new and returns the same rows
     assert _bag(run(stream_jobs.stream_dedup_reports)) == _bag(inc)
     assert _bag(run(stream_jobs.stream_state_year_panel)) == _bag(want_panel)
@@ -135,3 +144,18 @@ def test_quiet_weeks_lower_the_usual_level(spark):
     assert (alert.state, alert.n_week, alert.history_weeks) == ("S", 6, 40)
     assert abs(alert.baseline_mean - statistics.mean(history)) < 1e-9
     assert abs(alert.baseline_sd - statistics.stdev(history)) < 1e-9
+
+
+def test_new_days_merge_stored_bursts(spark):
+    kind = "state string, city string, incident_date date, n_day long"
+
+    def days(*rows):
+        made = [("S", c, date.fromisoformat(d), n) for c, d, n in rows]
+        return bursts.single_day_bursts(spark.createDataFrame(made, kind))
+
+    stored = bursts.merged_bursts(days(("c", "2020-01-01", 1), ("c", "2020-01-15", 2), ("d", "2020-01-01", 5)))
+    assert stored.count() == 3
+    # a late report closes the gap, and the first day now counts two
+    merged = bursts.merged_bursts(stored.unionByName(days(("c", "2020-01-08", 1), ("c", "2020-01-01", 2))))
+    got = {(r.city, str(r.burst_start), str(r.burst_end), r.n_incidents) for r in merged.collect()}
+    assert got == {("c", "2020-01-01", "2020-01-15", 5), ("d", "2020-01-01", "2020-01-01", 5)}
