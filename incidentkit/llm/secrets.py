@@ -3,13 +3,15 @@
 Fixed patterns find passwords and tokens assigned in place (``assign``), access
 key ids (``access``) and long hexadecimal strings (``hex``).
 
-The lexer then reads a text as source or configuration: it cuts out
-name-literal pairs (``name = "literal"``, ``name: literal``, ``"name": "literal"``),
-follows names assigned from other names, and scores each literal by the words of
-the names that it reaches and by its shape.  A quoted literal under a sensitive name
-counts whatever it is made of, so passphrases of plain words do too; a bare one without
-digits may just be another name and takes a more telling name.  ``pair`` spans are literals under a sensitive name
-of their own; ``flow`` spans are constants that a sensitive name takes over later:
+The lexer then reads a text as source or configuration: it cuts lines into names,
+strings (triple quotes and escapes included), operators and bare values, and pairs each
+literal with the name it is assigned to (``name = "literal"``, ``name: literal``,
+``name: type = "literal"``, ``config["name"] = "literal"``).  A literal's score comes from
+the words of the names that it reaches and from its shape.  A quoted literal under a
+sensitive name counts whatever it is made of, so passphrases of plain words do too; a bare
+one without digits may just be another name and takes a more telling name.  ``pair`` spans
+are literals under a sensitive name of their own; ``flow`` spans are constants that reach a
+sensitive name through other names, wherever in the text these are assigned:
 
     blob = "Zx81kQpl0"       # flow: reaches db_credential
     db_credential = blob
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -40,12 +43,19 @@ HINTS = re.compile(r"(?:word|wd|ret|ken|key)[\"']?\x20*[:=]", re.A | re.I)
 
 KINDS = ("assign", "access", "hex", "pair", "flow")
 
-#: An assignment: the name, then a quoted literal, a bare literal or another name.
-PAIR = re.compile(
-    r"""["']?([A-Za-z_][\w.-]{0,63})["']?\x20*(?::=|=>|[:=])\x20*(?:"([^"\n]*)"|'([^'\n]*)'|([A-Za-z0-9+/_.=-]+))""",
-    re.A,
+#: Strings between triple quotes, double quotes, single quotes and backticks.
+STRING = (
+    r'''"""([\s\S]*?)"""|\'{3}([\s\S]*?)\'{3}|"((?:[^"\\\n]++|\\.)*+)"|'((?:[^'\\\n]++|\\.)*+)'|`([^`\n]*+)`'''
 )
-NAME = re.compile(r"[A-Za-z_][\w.]*", re.A)
+#: What a line is made of; an apostrophe inside a word opens no string.
+TOKEN = re.compile(STRING + r"|([A-Za-z_][\w.-]*+)(?:'\w+)*+|([=!<>]=|:=|=>|[:=])|(\n)", re.A)
+VALUE = re.compile(rf"\x20*+(?:[rbfuRBFU]{{0,2}}(?:{STRING})|([A-Za-z0-9+/_.=-]++)(?:'\w+)*+)", re.A)
+#: A type between the colon after a name and the equals sign before its value.
+ANNOTATION = re.compile(r"\x20*+[A-Za-z_][\w.\[\], |]*+=(?!=)", re.A)
+STRINGS, NAME, OPERATOR = range(1, 6), 6, 7
+COMPARISONS = {"==", "!=", "<=", ">="}
+SIGN = re.compile(r"[:=]")
+REFERENCE = re.compile(r"[A-Za-z_][\w.]*", re.A)
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|\d+")
 
 #: How much a word in a name speaks for a secret; names with 1.0 or more are sensitive.
@@ -81,25 +91,54 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def assignments(text: str) -> Iterator[tuple[str, int, int, bool]]:
+    """(name, start, end, quoted) of each value assigned; lines without a sign of it are skipped."""
+    at = 0
+    while sign := SIGN.search(text, at):
+        at = max(at, text.rfind("\n", at, sign.start()) + 1)
+        name = None
+        while token := TOKEN.search(text, at):
+            at, kind = token.end(), token.lastindex
+            if kind <= NAME:
+                name = token[kind]
+            elif kind > OPERATOR:
+                break
+            elif name and token[kind] not in COMPARISONS:
+                if token[kind] == ":" and (annotated := ANNOTATION.match(text, at)):
+                    at = annotated.end()
+                if value := VALUE.match(text, at):
+                    at, kind = value.end(), value.lastindex
+                    yield name, *value.span(kind), kind in STRINGS
+                name = None
+        else:
+            return
+
+
 def assignment_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of literals that reach a sensitive name; linear in the text."""
-    if "=" not in text and ":" not in text:
-        return []
-    holds: dict[str, tuple[int, int, bool]] = {}
-    spans = set()
-    for m in PAIR.finditer(text):
-        name, bare = m[1], m[4]
-        if bare is not None and NAME.fullmatch(bare) and bare in holds:
-            literal, kind = holds[bare], 4
-        else:
-            group = next(i for i in (2, 3, 4) if m[i] is not None)
-            literal, kind = (*m.span(group), bare is None), 3
-        holds[name] = literal
-        start, end, quoted = literal
-        if end - start >= LITERAL_MIN and (score := name_score(name)) >= 1.0:
-            if score + shape_score(text[start:end], quoted) >= 1.0:
-                spans.add((start, kind, end))
-    return sorted(spans)
+    literals, sources = defaultdict(list), defaultdict(list)
+    for name, start, end, quoted in assignments(text):
+        if not quoted and REFERENCE.fullmatch(text, start, end):
+            sources[name].append(text[start:end])
+        if end - start >= LITERAL_MIN:
+            literals[name].append((start, end, quoted))
+    spans = {}
+    reached = set()
+    scores = {name: name_score(name) for name in literals.keys() | sources.keys()}
+    # The most telling names come first, so each name is followed once, with its best score.
+    for top in sorted((n for n in scores if scores[n] >= 1.0), key=lambda n: (-scores[n], n)):
+        follow = [top]
+        while follow:
+            name = follow.pop()
+            if name in reached:
+                continue
+            reached.add(name)
+            for start, end, quoted in literals.get(name, ()):
+                is_name = not quoted and text[start:end] in scores
+                if not is_name and scores[top] + shape_score(text[start:end], quoted) >= 1.0:
+                    spans[start, end] = 3 if scores[name] >= 1.0 else 4
+            follow += sources.get(name, ())
+    return sorted((start, kind, end) for (start, end), kind in spans.items())
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:
