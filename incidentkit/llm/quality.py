@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from incidentkit.llm.common import bound, staged, words_of
 
 REPEAT_WINDOW = 8
+#: Words among which the different ones are counted.
+VARIETY_BLOCK = 500
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 #: Estimates stop changing by more than this, or the rounds end.
 TOLERANCE, ROUNDS = 0.02, 40
@@ -57,6 +59,12 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > REPEAT_WINDOW, bound(hashes, count)).otherwise(0)
 
 
+def _different_words(words: Column) -> Column:
+    """Different words of each block, added up, so that long texts measure like short ones."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(VARIETY_BLOCK))
+    return F.aggregate(starts, F.lit(0), lambda n, at: n + F.size(F.array_distinct(F.slice(words, at, VARIETY_BLOCK))))
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """Per document, the numbers that the rules look at."""
     def numbers(row: Column) -> Column:
@@ -74,7 +82,7 @@ def measured(docs: DataFrame) -> DataFrame:
             F.size(lines).alias("n_lines"),
             F.size(F.filter(lines, lambda s: s.rlike(r"[.!?:;\"')]\s*$"))).alias("n_closed_lines"),
             F.size(F.filter(words, lambda w: (F.length(w) > 1) & (F.upper(w) == w) & (F.lower(w) != w))).alias("n_capital_words"),
-            F.size(F.array_distinct(words)).alias("n_different_words"),
+            _different_words(words).alias("n_different_words"),
         )
 
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -95,7 +103,7 @@ def rules() -> dict[str, Column]:
     repeats, copies = F.col("n_repeat_words") / n, F.col("n_dup_lines") / lines
     closed, capitals = F.col("n_closed_lines") / lines, F.col("n_capital_words") / n
     signs = F.col("n_not_letters") / F.nullif(F.col("word_chars"), F.lit(0))
-    variety = F.when(F.col("n_words").between(20, 2000), F.col("n_different_words") / n)
+    variety = F.when(F.col("n_words") >= MIN_WORDS, F.col("n_different_words") / n)
     return {
         "word_length": _vote(length, (length < 2.5) | (length > 12), length.between(3, 10)),
         "symbols": _vote(symbols, symbols > 0.2, symbols < 0.05),
