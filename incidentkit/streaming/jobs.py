@@ -300,7 +300,8 @@ def stream_daily_incident_counts(
     Reports arrive in the order of ``reported_at``, so a day can't change any more once
     a report arrived at or after its deadline.  Its count is then final, and its
     incidents are forgotten: only those of days still open are kept to tell repeated
-    reports, however long the stream runs.
+    reports, however long the stream runs.  A report out of that order doesn't change a
+    final count.
     """
     paths = StreamPaths(spark, "stream_daily_incident_counts", source_dir, pattern, late_after_days)
     counts = BatchVersions(spark, f"{paths.output}/results")
@@ -329,6 +330,9 @@ def stream_daily_incident_counts(
         known, finished = open_days.latest(batch_id), counts.latest(batch_id)
         if known:
             rows = rows.unionByName(spark.read.parquet(known))
+        done = spark.read.parquet(finished).where("is_final") if finished else None
+        if done:
+            rows = rows.join(done, day == done["incident_date"], "left_anti")
         incidents = rows.distinct().persist()
 
         def closed(date: Column) -> Column:
@@ -338,8 +342,8 @@ def stream_daily_incident_counts(
             incidents.groupBy(day.alias("incident_date")).agg(F.count(F.lit(1)).alias("number_incidents"))
             .withColumn("is_final", closed(F.col("incident_date")))
         )
-        if finished:
-            result = result.unionByName(spark.read.parquet(finished).where("is_final"))
+        if done:
+            result = result.unionByName(done)
         counts.write(result.coalesce(1), batch_id)
         open_days.write(incidents.where(~closed(day)), batch_id)
         incidents.unpersist()
