@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from incidentkit.llm import contamination, jobs, langid, mixing, near_duplicates, token_files
-from incidentkit.llm.common import read_table, staged
+from incidentkit.llm.common import read_table
+from incidentkit.session import staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentkit.llm.common import staged, words_of
+from incidentkit.llm.common import words_of
+from incidentkit.session import staged
 
 _TURN_ORDER = ["conv_id", "turn", "role", "text"]
 _KEY = ["depth", "key_a", "key_b"]

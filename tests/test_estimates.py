@@ -151,6 +151,17 @@ def test_null_profile_counts(spark):
     assert all(r.null_fraction is None and r.n_rows == 0 for r in empty)
 
 
+def test_links_that_are_stars_need_no_round(spark):
+    from incidentkit.operators.components import connected_components
+
+    links = spark.createDataFrame([(i, i % 7) for i in range(200)] + [(None, 3), (5, None)], "a long, b long")
+    spark.sparkContext.setJobGroup("stars", "components of stars")
+    components = connected_components(links)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("stars")) < 10
+    assert {r.node: r.component for r in components.collect()} == {i: i % 7 for i in range(200)}
+
+
 def test_components_of_a_chain_that_starts_at_its_smallest_id(spark):
     from incidentkit.operators.components import connected_components
 
