@@ -123,10 +123,18 @@ def repeat_locations(incidents: DataFrame) -> DataFrame:
     return out.where(F.col("n_incidents") >= 2).orderBy("state", "city", "address")
 
 
-def orphan_victim_records(tagged_victims: DataFrame, reports: DataFrame) -> DataFrame:
-    """Victim rows whose incident id matches no report (rows kept as they occur)."""
-    ids = reports.select("incident_id").distinct()
-    return tagged_victims.join(ids, on="incident_id", how="left_anti").select(
+def orphan_victim_records(
+    tagged_victims: DataFrame, reports: DataFrame, task_rows: int = 500_000
+) -> DataFrame:
+    """Victim rows whose incident id matches no report (rows kept as they occur).
+
+    Ids take few bytes once compressed, so partitions merged by size would hold many
+    millions of them.  Both sides are dealt out by about ``task_rows`` reports a task.
+    """
+    parts = reports.count() // task_rows + 1
+    ids = reports.select("incident_id").repartition(parts, "incident_id").distinct()
+    victims = tagged_victims.repartition(parts, "incident_id")
+    return victims.join(ids, on="incident_id", how="left_anti").select(
         "source", "incident_id", "n_victims"
     )
 

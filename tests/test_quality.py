@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from incidentkit.plans import quality
 from incidentkit.plans.incidents import dedup_incidents
 from incidentkit.sources.schema import INCIDENTS_RAW_SCHEMA
@@ -55,3 +57,14 @@ def test_repeat_locations_counts_distinct_ids(spark):
     # The NULL-id row adds no incident but its date is the group's first.
     assert got[("Birch", "Brook", "9 Yew Rd")] == (3, dt.date(2018, 1, 1), dt.date(2022, 4, 4))
     assert ("Alder", "Ashby", "2 Oak St") not in got
+
+
+def test_orphans_are_found_in_parts_of_bounded_size(spark, capsys):
+    reports = spark.range(0, 4000).select((F.col("id") % 2000).alias("incident_id"))
+    victims = spark.range(1990, 2010).select(
+        F.lit("teens_killed").alias("source"), F.col("id").alias("incident_id"), F.lit(1).alias("n_victims")
+    )
+    found = quality.orphan_victim_records(victims.unionByName(victims), reports, task_rows=100)
+    assert sorted(r.incident_id for r in found.collect()) == sorted([*range(2000, 2010)] * 2)
+    found.explain()
+    assert ", 41), REPARTITION_BY_NUM" in capsys.readouterr().out
